@@ -200,3 +200,13 @@ def second_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_readings(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.sentiment_readings(_star(spark, root).sentiment)
+
+
+# Learning.
+
+def price_move_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample accuracy of a next-move direction model (see operators.forecast)."""
+    from snapmart.operators import forecast
+
+    s = _star(spark, root)
+    return forecast.price_move_forecast(s.snapshot_rows, s.sentiment)
