@@ -28,6 +28,15 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK_ROWS = 100_000
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    """Join on columns compared with <=> (NULL equals NULL); still a hash equi-join."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_j_{c}") for c in cols], *[F.col(c) for c in right.columns if c not in cols]
+    )
+    cond = [left[c].eqNullSafe(renamed[f"_j_{c}"]) for c in cols]
+    return left.join(renamed, cond, how).drop(*[f"_j_{c}" for c in cols])
+
+
 def day_bucket(ts: str | Column) -> Column:
     """Days since the epoch of a UTC instant, a monotone bucket for time orderings."""
     t = F.col(ts) if isinstance(ts, str) else ts
@@ -59,7 +68,7 @@ def running_sums(
     offsets = summary.select(
         *keys, b, *[F.sum(f"_t_{n}").over(earlier).alias(f"_o_{n}") for n in sums]
     )
-    out = located.join(offsets, [*keys, b], "left")
+    out = join_null_safe(located, offsets, [*keys, b], "left")
     for name in sums:
         zero = F.lit(0).cast(located.schema[f"_l_{name}"].dataType)
         out = out.withColumn(name, F.coalesce(F.col(f"_o_{name}"), zero) + F.col(f"_l_{name}"))
@@ -153,10 +162,10 @@ def asof_latest(
     all_buckets = (
         local.select(*keys, "_b").unionByName(last_per_bucket.select(*keys, "_b")).distinct()
     )
-    carried = all_buckets.join(last_per_bucket, [*keys, "_b"], "left").select(
+    carried = join_null_safe(all_buckets, last_per_bucket, [*keys, "_b"], "left").select(
         *keys, "_b", F.last(F.col("_last.r"), ignorenulls=True).over(earlier).alias("_p")
     )
-    joined = local.join(carried, [*keys, "_b"], "left")
+    joined = join_null_safe(local, carried, [*keys, "_b"], "left")
     m = F.coalesce(F.col("_m"), F.col("_p"))
     if tolerance_seconds is not None:
         gap = (F.unix_micros(F.col("_t")) - F.unix_micros(m[right_time])) / F.lit(1_000_000)

@@ -8,6 +8,7 @@ files and tables and appends no staging row twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,20 +53,40 @@ def _max_ts(df: DataFrame):
     return df.agg(F.max("fetch_timestamp")).first()[0]
 
 
+def in_parallel(*steps) -> None:
+    """Run independent steps as concurrent Spark jobs; re-raise the first failure.
+
+    Steps write to different folders, so they never share an output directory.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        for f in futures:
+            f.result()
+
+
 def build_star(store: TableStore, star: Star) -> None:
     """Write the four star tables in full from a modelled star.
 
     Each write fails, leaving the previous version current, when a required
     column would hold NULL. Price rows without a coin id enter no table and are
-    kept aside in ``price_rows_without_coin``.
+    kept aside in ``price_rows_without_coin``. Each feed's mark advances only
+    after its fact is written.
     """
-    store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN))
-    store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP))
-    store.publish(PRICE_FACT, _dated(_gate(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
-    store.advance_mark("prices", _max_ts(star.prices.where(F.col("coin_id").isNotNull())))
-    store.publish(SENT_FACT, _gate(star.fact_sentiment, S.FACT_SENTIMENT))
-    store.advance_mark("sentiment", _max_ts(star.sentiment))
-    store.publish("price_rows_without_coin", star.prices.where(F.col("coin_id").isNull()))
+    def prices() -> None:
+        store.publish(PRICE_FACT, _dated(_gate(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
+        store.advance_mark("prices", _max_ts(star.prices.where(F.col("coin_id").isNotNull())))
+
+    def sentiment() -> None:
+        store.publish(SENT_FACT, _gate(star.fact_sentiment, S.FACT_SENTIMENT))
+        store.advance_mark("sentiment", _max_ts(star.sentiment))
+
+    in_parallel(
+        lambda: store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN)),
+        lambda: store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        prices,
+        sentiment,
+        lambda: store.publish("price_rows_without_coin", star.prices.where(F.col("coin_id").isNull())),
+    )
 
 
 def merge_price_fact(store: TableStore, batch_fact: DataFrame) -> None:
@@ -105,15 +126,21 @@ def incremental_run(store: TableStore, prices: DataFrame, sentiment: DataFrame,
 
     Dimensions are rebuilt. Each fact takes the rows after its feed's committed
     mark plus earlier rows whose key it lacks, merges them by key, and only then
-    advances the mark.
+    advances the mark. The four tables are refreshed as concurrent jobs.
     """
     star = Star(prices, sentiment, as_of)
     if store.current_version(PRICE_FACT) is None or store.current_version(SENT_FACT) is None:
         build_star(store, star)
         return
-    store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN))
-    store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP))
+    in_parallel(
+        lambda: store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN)),
+        lambda: store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        lambda: _refresh_price_fact(store, prices),
+        lambda: _refresh_sentiment_fact(store, sentiment),
+    )
 
+
+def _refresh_price_fact(store: TableStore, prices: DataFrame) -> None:
     priced = prices.where(F.col("coin_id").isNotNull())
     mark = store.mark("prices")
     target = store.read(PRICE_FACT)
@@ -131,6 +158,8 @@ def incremental_run(store: TableStore, prices: DataFrame, sentiment: DataFrame,
     merge_price_fact(store, _gate(marts.fact_price_snapshots(batch_rows), S.FACT_PRICE_SNAPSHOTS))
     store.advance_mark("prices", _max_ts(priced))
 
+
+def _refresh_sentiment_fact(store: TableStore, sentiment: DataFrame) -> None:
     s_mark = store.mark("sentiment")
     s_target = store.read(SENT_FACT)
     if s_mark is None:

@@ -6,8 +6,10 @@ it is appended to the table's ``_versions`` log; a job that dies halfway leaves
 an unnamed folder that readers never see. The price fact is large, so it is
 not copied per run: its current version is partitioned by fetch date and an
 upsert rewrites only the dates a batch touches (dynamic partition overwrite).
-Committed high-water marks live in an append-only ``_marks`` log, advanced
-only after the data they describe is written.
+Committed high-water marks live in an append-only log per feed
+(``_marks/<feed>``), advanced only after the data they describe is written.
+Different tables and marks live in different folders, so independent writes
+may run as concurrent Spark jobs.
 """
 
 from __future__ import annotations
@@ -42,11 +44,17 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned Parquet tables under one root folder.
+
+    One store object is the single writer of its root: it remembers the
+    versions and marks it has read or committed, so a job asks the logs once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._versions: dict[str, int | None] = {}
+        self._marks: dict[str, object] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -55,10 +63,10 @@ class TableStore:
         return f"{self.table_dir(name)}/_versions"
 
     def current_version(self, name: str) -> int | None:
-        log = read_or_none(self.spark, self._log(name), VERSION_LOG)
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        if name not in self._versions:
+            log = read_or_none(self.spark, self._log(name), VERSION_LOG)
+            self._versions[name] = None if log is None else log.agg(F.max("version")).first()[0]
+        return self._versions[name]
 
     def version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v{version:06d}"
@@ -74,6 +82,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(version, now)], VERSION_LOG)
         row.coalesce(1).write.mode("append").parquet(self._log(name))
+        self._versions[name] = version
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the table's next version, then make it current."""
@@ -104,10 +113,10 @@ class TableStore:
 
     def mark(self, name: str):
         """The highest committed mark of a feed, or None."""
-        log = read_or_none(self.spark, f"{self.root}/_marks", MARK_LOG)
-        if log is None:
-            return None
-        return log.where(F.col("name") == name).agg(F.max("mark")).first()[0]
+        if name not in self._marks:
+            log = read_or_none(self.spark, f"{self.root}/_marks/{name}", MARK_LOG)
+            self._marks[name] = None if log is None else log.agg(F.max("mark")).first()[0]
+        return self._marks[name]
 
     def advance_mark(self, name: str, mark) -> None:
         """Record a mark; the effective mark is the highest ever recorded."""
@@ -115,7 +124,9 @@ class TableStore:
             return
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(name, mark, now)], MARK_LOG)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_marks")
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_marks/{name}")
+        current = self.mark(name)
+        self._marks[name] = mark if current is None or mark > current else current
 
     def done(self, log: str) -> set[str]:
         """Names recorded in a progress log (for resumable loops)."""
