@@ -260,7 +260,7 @@ def daily_backfill_replay(spark: SparkSession, staging_root: str, warehouse_root
     return star_counts(store)
 
 
-def quality_checks_run(spark: SparkSession, staging_root: str, warehouse_root: str, fail_on_star: bool = True) -> DataFrame:
+def quality_checks_run(spark: SparkSession, staging_root: tables.Roots, warehouse_root: str, fail_on_star: bool = True) -> DataFrame:
     """Run the 23 checks on the staging views and the stored star; record and gate.
 
     Results are written as the table ``quality_results``; the run raises when any
@@ -354,29 +354,37 @@ def triage(responses: DataFrame) -> DataFrame:
     )
 
 
-def init_staging(spark: SparkSession, source_root: str, staging_root: str) -> None:
-    """Copy raw staging tables into a writable staging root (only where absent)."""
+def init_staging(spark: SparkSession, staging_root: str) -> None:
+    """Create empty raw staging tables in a writable root (only where absent).
+
+    A load appends here and reads it together with read-only base roots, so
+    existing staging history is never copied.
+    """
     for name in ("stg_prices_raw", "stg_sentiment_raw"):
         target = tables.table_path(staging_root, name)
         if read_or_none(spark, target) is not None:
             continue
-        tables.read_input(spark, source_root, name).write.mode("overwrite").parquet(target)
+        spark.createDataFrame([], tables.INPUT_SCHEMAS[name]).write.mode("overwrite").parquet(target)
 
 
 def landing_to_staging_load(
-    spark: SparkSession, objects: DataFrame, staging_root: str, quarantine_root: str, appended_root: str | None = None
+    spark: SparkSession, objects: DataFrame, staging_root: str, quarantine_root: str,
+    appended_root: str | None = None, base_roots: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Load landed objects into the raw staging tables, each file once.
 
-    Files already loaded (their envelope fetch time is in the feed's staging
-    table) are skipped, so a rerun or a restart appends nothing twice. Broken
-    files are written with their reason to ``quarantine_root``; the appended
-    price rows are also logged under ``appended_root`` when given. Returns
-    (file_path, feed, status, rows) per object.
+    Rows are appended under ``staging_root``; ``base_roots`` hold earlier,
+    read-only staging. Files already loaded (their envelope fetch time is in
+    the feed's staging table, base or appended) are skipped, so a rerun or a
+    restart appends nothing twice. Broken files are written with their reason
+    to ``quarantine_root``; the appended price rows are also logged under
+    ``appended_root`` when given. Returns (file_path, feed, status, rows).
     """
     session.configure(spark)
-    staged_p = tables.raw_prices(spark, staging_root)
-    staged_s = tables.raw_sentiment(spark, staging_root)
+    init_staging(spark, staging_root)
+    everything = [*base_roots, staging_root]
+    staged_p = tables.raw_prices(spark, everything)
+    staged_s = tables.raw_sentiment(spark, everything)
     judged, others = landing.load_plan(objects, staged_p, staged_s)
     # The plan reads the staging tables it appends to; materialize it first.
     judged = judged.checkpoint(eager=True)
@@ -403,17 +411,21 @@ def hourly_refresh_run(
     staging_root: str,
     warehouse_root: str,
     as_of=None,
+    base_roots: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Land captured responses, load landed files, refresh the star, run the checks.
 
-    Every step is idempotent, so a stopped run is simply started again.
+    Staging is ``base_roots`` (read-only history) plus ``staging_root`` (where
+    this job appends). Every step is idempotent, so a stopped run is simply
+    started again.
     """
     feed_capture_to_landing(spark, responses, landing_root, "capture")
     captured = landing.read_landing_objects(spark, landing_root)
     all_objects = objects.unionByName(captured.select(*objects.columns))
-    landing_to_staging_load(spark, all_objects, staging_root, f"{warehouse_root}/_quarantine")
+    landing_to_staging_load(spark, all_objects, staging_root, f"{warehouse_root}/_quarantine", base_roots=base_roots)
+    everything = [*base_roots, staging_root]
     store = TableStore(spark, warehouse_root)
-    incremental_run(store, tables.clean_prices(spark, staging_root), tables.clean_sentiment(spark, staging_root), as_of)
-    quality_checks_run(spark, staging_root, warehouse_root)
+    incremental_run(store, tables.clean_prices(spark, everything), tables.clean_sentiment(spark, everything), as_of)
+    quality_checks_run(spark, everything, warehouse_root)
     return star_counts(store)
 

@@ -3,7 +3,8 @@
 ``root`` holds the input tables (captured ``feed_responses``, the
 ``landing_files`` listing and the raw staging tables). Jobs never write to it:
 each run gets a fresh folder under the cluster's shared checkpoint root for its
-landing files, staging copy and warehouse tables.
+landing files, appended staging rows and warehouse tables, and reads ``root``'s
+staging as the read-only base beneath them.
 """
 
 from __future__ import annotations
@@ -82,8 +83,9 @@ def feed_capture_to_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_to_staging_load(spark: SparkSession, root: str) -> DataFrame:
     run = session.new_run_dir(spark, "load")
-    jobs.init_staging(spark, root, f"{run}/staging")
-    return jobs.landing_to_staging_load(spark, _objects(spark, root), f"{run}/staging", f"{run}/quarantine")
+    return jobs.landing_to_staging_load(
+        spark, _objects(spark, root), f"{run}/staging", f"{run}/quarantine", base_roots=[root]
+    )
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -124,8 +126,7 @@ def market_insights_run(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     run = session.new_run_dir(spark, "hourly")
-    jobs.init_staging(spark, root, f"{run}/staging")
     return jobs.hourly_refresh_run(
         spark, _responses(spark, root), _objects(spark, root),
-        f"{run}/landing", f"{run}/staging", f"{run}/warehouse",
+        f"{run}/landing", f"{run}/staging", f"{run}/warehouse", base_roots=[root],
     )

@@ -45,15 +45,18 @@ def _now() -> dt.datetime:
 
 
 def landing_stream_load(objects: DataFrame, staging_root: str, quarantine_root: str, appended_root: str,
-                        checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+                        checkpoint: str, trigger_once: bool = True, base_roots=()) -> StreamingQuery:
     """Load landed objects into raw staging as they arrive, each file once.
 
     Each micro-batch goes through the batch loader, whose already-loaded check
-    (by envelope fetch time) makes a replayed micro-batch append nothing. The
-    price rows a batch appends are also logged under ``appended_root``.
+    (by envelope fetch time, over ``base_roots`` and ``staging_root``) makes a
+    replayed micro-batch append nothing. The price rows a batch appends are
+    also logged under ``appended_root``.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        jobs.landing_to_staging_load(batch.sparkSession, batch, staging_root, quarantine_root, appended_root)
+        jobs.landing_to_staging_load(
+            batch.sparkSession, batch, staging_root, quarantine_root, appended_root, base_roots=base_roots
+        )
 
     return _start(objects, checkpoint, load, trigger_once)
 

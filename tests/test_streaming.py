@@ -97,16 +97,17 @@ def test_stream_latest_and_hourly_counts(spark, sf0001, scratch, pieces):
 
 def test_landing_stream_equals_batch_load(spark, sf0001, scratch):
     objects = tables.read_input(spark, sf0001, "landing_files")
-    jobs.init_staging(spark, sf0001, f"{scratch}/batch")
-    jobs.landing_to_staging_load(spark, objects, f"{scratch}/batch", f"{scratch}/bq", f"{scratch}/bappended")
-    jobs.init_staging(spark, sf0001, f"{scratch}/stream")
+    jobs.landing_to_staging_load(spark, objects, f"{scratch}/batch", f"{scratch}/bq", f"{scratch}/bappended",
+                                 base_roots=[sf0001])
     half = F.hash("file_path") % 2 == 0
     objects.where(half).write.parquet(f"{scratch}/objs/landing_files.parquet")
     q = queries.landing_stream_load(stream_table(spark, f"{scratch}/objs", "landing_files"), f"{scratch}/stream",
-                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck")
+                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck",
+                                    base_roots=[sf0001])
     q.awaitTermination()
     objects.where(~half).write.mode("append").parquet(f"{scratch}/objs/landing_files.parquet")
     q = queries.landing_stream_load(stream_table(spark, f"{scratch}/objs", "landing_files"), f"{scratch}/stream",
-                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck")
+                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck",
+                                    base_roots=[sf0001])
     q.awaitTermination()
     assert _rows(spark.read.parquet(f"{scratch}/sappended")) == _rows(spark.read.parquet(f"{scratch}/bappended"))
