@@ -35,11 +35,31 @@ def _dated(fact: DataFrame) -> DataFrame:
     return fact.withColumn(DATE_PARTITION, F.substring("timestamp_key", 1, 8))
 
 
+def create_warehouse_tables(store: TableStore) -> None:
+    """Create the four star tables, empty and with their declared schemas, where absent.
+
+    Required columns are declared NOT NULL in the schemas; Parquet does not
+    enforce that, so every later write is gated on them instead.
+    """
+    for name, schema in S.STAR_TABLES.items():
+        if store.current_version(name) is None:
+            empty = store.spark.createDataFrame([], schema)
+            if name == PRICE_FACT:
+                store.publish(name, _dated(empty), [DATE_PARTITION])
+            else:
+                store.publish(name, empty)
+
+
+def _stored_schema(name: str) -> S.T.StructType:
+    schema = S.T.StructType([S.T.StructField(f.name, f.dataType, True) for f in S.STAR_TABLES[name].fields])
+    return schema.add(DATE_PARTITION, S.T.StringType()) if name == PRICE_FACT else schema
+
+
 def read_star(store: TableStore) -> dict[str, DataFrame]:
     """The four stored star tables (absent ones are left out)."""
     out = {}
     for name in S.STAR_TABLES:
-        df = store.read(name)
+        df = store.read(name, _stored_schema(name))
         if df is not None:
             out[name] = df.drop(DATE_PARTITION) if name == PRICE_FACT else df
     return out

@@ -61,6 +61,12 @@ class Star:
             "fact_sentiment": self.fact_sentiment,
         }
 
+    def register_views(self) -> None:
+        """Expose the cleaned views and the star models to SQL as temporary views."""
+        views = {"stg_prices": self.prices, "stg_sentiment": self.sentiment, **self.tables()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(name)
+
     def quality_models(self) -> dict[str, DataFrame]:
         """Models as the checks see them: facts as plain projections of every cleaned row."""
         return {

@@ -43,6 +43,16 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         return None
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution pack small partitions into few
+    files and split a large (skewed) one across tasks, instead of every task
+    writing a small file into every partition.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 class TableStore:
     """Versioned Parquet tables under one root folder.
 
@@ -71,12 +81,17 @@ class TableStore:
     def version_dir(self, name: str, version: int) -> str:
         return f"{self.table_dir(name)}/v{version:06d}"
 
-    def read(self, name: str) -> DataFrame | None:
-        """The current version of a table, or None when it was never committed."""
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current version of a table, or None when it was never committed.
+
+        Pass the schema for tables that may be empty and partitioned (no file
+        then carries one).
+        """
         v = self.current_version(name)
         if v is None:
             return None
-        return self.spark.read.parquet(self.version_dir(name, v))
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.version_dir(name, v))
 
     def _commit(self, name: str, version: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -88,7 +103,7 @@ class TableStore:
         """Write ``df`` as the table's next version, then make it current."""
         current = self.current_version(name)
         version = 1 if current is None else current + 1
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.version_dir(name, version))
@@ -105,7 +120,7 @@ class TableStore:
             self.publish(name, df, partition_by)
             return
         (
-            df.write.mode("overwrite")
+            _rebalanced(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.version_dir(name, version))

@@ -96,3 +96,16 @@ def test_backfill_by_day_equals_full_and_resumes(spark, scratch):
     assert {r["table_name"]: r["row_count"] for r in out.collect()} == {n: d.count() for n, d in star.tables().items()}
     _same_tables(TableStore(spark, w), star)
     assert TableStore(spark, w).done("backfill_days") == {"2024-01-01", "2024-01-02", "2024-01-03"}
+
+
+def test_empty_star_tables_and_sql_views(spark, sf0001, scratch):
+    store = TableStore(spark, f"{scratch}/w")
+    jobs.create_warehouse_tables(store)
+    stored = jobs.read_star(TableStore(spark, f"{scratch}/w"))
+    for name, schema in S.STAR_TABLES.items():
+        assert stored[name].count() == 0
+        assert [f.name for f in stored[name].schema.fields] == [f.name for f in schema.fields]
+    star = Star.from_staging(spark, sf0001)
+    star.register_views()
+    n = spark.sql("SELECT count(*) FROM fact_price_snapshots f JOIN dim_coin c USING (coin_key)").first()[0]
+    assert n == star.fact_price_snapshots.count()
