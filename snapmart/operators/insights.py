@@ -41,7 +41,7 @@ def latest_snapshot(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("timestamp_key") == newest)
 
 
-def _rank_first(df: DataFrame, order: list, k: int | None) -> DataFrame:
+def rank_first(df: DataFrame, order: list, k: int | None) -> DataFrame:
     """First k rows by ``order`` with a 1-based rank; the window runs over k rows only."""
     top = df.orderBy(*order).limit(k) if k is not None else df
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
@@ -52,7 +52,7 @@ def top_coins_by_market_cap(fact: DataFrame, coins: DataFrame, k: int = 10) -> D
     latest = latest_fact_per_coin(fact).select(
         "coin_key", "current_price", "market_cap", "price_change_percentage_24h"
     )
-    ranked = _rank_first(latest, market_cap_order(), k)
+    ranked = rank_first(latest, market_cap_order(), k)
     return (
         ranked.join(coins.select("coin_key", "name", "symbol"), "coin_key", "left")
         .select("rank", "name", "symbol", "current_price", "market_cap", "price_change_percentage_24h")

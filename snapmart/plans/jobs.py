@@ -26,7 +26,7 @@ SENT_FACT = "fact_sentiment"
 DATE_PARTITION = "fetch_date"
 
 
-def _gate(df: DataFrame, schema: S.T.StructType) -> DataFrame:
+def gate_required(df: DataFrame, schema: S.T.StructType) -> DataFrame:
     return marts.enforce_required(df, S.required_columns(schema))
 
 
@@ -93,16 +93,16 @@ def build_star(store: TableStore, star: Star) -> None:
     after its fact is written.
     """
     def prices() -> None:
-        store.publish(PRICE_FACT, _dated(_gate(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
+        store.publish(PRICE_FACT, _dated(gate_required(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
         store.advance_mark("prices", _max_ts(star.prices.where(F.col("coin_id").isNotNull())))
 
     def sentiment() -> None:
-        store.publish(SENT_FACT, _gate(star.fact_sentiment, S.FACT_SENTIMENT))
+        store.publish(SENT_FACT, gate_required(star.fact_sentiment, S.FACT_SENTIMENT))
         store.advance_mark("sentiment", _max_ts(star.sentiment))
 
     in_parallel(
-        lambda: store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN)),
-        lambda: store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
+        lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
         prices,
         sentiment,
         lambda: store.publish("price_rows_without_coin", star.prices.where(F.col("coin_id").isNull())),
@@ -153,8 +153,8 @@ def incremental_run(store: TableStore, prices: DataFrame, sentiment: DataFrame,
         build_star(store, star)
         return
     in_parallel(
-        lambda: store.publish("dim_coin", _gate(star.dim_coin, S.DIM_COIN)),
-        lambda: store.publish("dim_timestamp", _gate(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
+        lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
         lambda: _refresh_price_fact(store, prices),
         lambda: _refresh_sentiment_fact(store, sentiment),
     )
@@ -175,7 +175,7 @@ def _refresh_price_fact(store: TableStore, prices: DataFrame) -> None:
             target.select(F.col("snapshot_id").alias("_sid")), "_sid", "left_anti"
         ).drop("_sid")
         batch_rows = newer.unionByName(lacking)
-    merge_price_fact(store, _gate(marts.fact_price_snapshots(batch_rows), S.FACT_PRICE_SNAPSHOTS))
+    merge_price_fact(store, gate_required(marts.fact_price_snapshots(batch_rows), S.FACT_PRICE_SNAPSHOTS))
     store.advance_mark("prices", _max_ts(priced))
 
 
@@ -192,11 +192,11 @@ def _refresh_sentiment_fact(store: TableStore, sentiment: DataFrame) -> None:
         s_lacking = s_old.join(s_target.select(F.col("sentiment_id").alias("_sid")), "_sid", "left_anti").drop("_sid")
         s_rows = s_new.unionByName(s_lacking)
     merged = upsert_sentiment(s_target, marts.fact_sentiment(s_rows)).checkpoint(eager=True)
-    store.publish(SENT_FACT, _gate(merged, S.FACT_SENTIMENT))
+    store.publish(SENT_FACT, gate_required(merged, S.FACT_SENTIMENT))
     store.advance_mark("sentiment", _max_ts(sentiment))
 
 
-def _cut(df: DataFrame, before) -> DataFrame:
+def rows_before(df: DataFrame, before) -> DataFrame:
     return df.where(F.col("fetch_timestamp") < F.lit(before).cast("timestamp"))
 
 
@@ -217,7 +217,7 @@ def star_incremental_refresh(
     store = TableStore(spark, warehouse_root)
     prices = tables.clean_prices(spark, staging_root)
     sentiment = tables.clean_sentiment(spark, staging_root)
-    build_star(store, Star(_cut(prices, cutoff), _cut(sentiment, cutoff), as_of))
+    build_star(store, Star(rows_before(prices, cutoff), rows_before(sentiment, cutoff), as_of))
     incremental_run(store, prices, sentiment, as_of)
     return star_counts(store)
 
@@ -232,7 +232,7 @@ def incremental_upsert(
     store = TableStore(spark, warehouse_root)
     prices = tables.clean_prices(spark, staging_root)
     start = F.lit(cutoff).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
-    store.publish(PRICE_FACT, _dated(marts.fact_price_snapshots(_cut(prices, cutoff))), [DATE_PARTITION])
+    store.publish(PRICE_FACT, _dated(marts.fact_price_snapshots(rows_before(prices, cutoff))), [DATE_PARTITION])
     merge_price_fact(store, marts.fact_price_snapshots(prices.where(F.col("fetch_timestamp") >= start)))
     return store.read(PRICE_FACT).drop(DATE_PARTITION)
 
@@ -246,7 +246,7 @@ def fact_sentiment_upsert(
     store = TableStore(spark, warehouse_root)
     sentiment = tables.clean_sentiment(spark, staging_root)
     start = F.lit(cutoff).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
-    store.publish(SENT_FACT, marts.fact_sentiment(_cut(sentiment, cutoff)))
+    store.publish(SENT_FACT, marts.fact_sentiment(rows_before(sentiment, cutoff)))
     batch = marts.fact_sentiment(sentiment.where(F.col("fetch_timestamp") >= start))
     merged = upsert_sentiment(store.read(SENT_FACT), batch).checkpoint(eager=True)
     store.publish(SENT_FACT, merged)
@@ -275,7 +275,7 @@ def daily_backfill_replay(spark: SparkSession, staging_root: str, warehouse_root
         if day.isoformat() in committed:
             continue
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        incremental_run(store, _cut(prices, end), _cut(sentiment, end), as_of)
+        incremental_run(store, rows_before(prices, end), rows_before(sentiment, end), as_of)
         store.record_done("backfill_days", day.isoformat())
     return star_counts(store)
 

@@ -63,10 +63,10 @@ def test_late_rows_before_the_mark_are_upserted(spark, scratch):
 def test_required_column_gate_keeps_the_previous_version(spark, scratch):
     store = TableStore(spark, f"{scratch}/w")
     good = spark.createDataFrame([("k", "c", None, None, None, None, True)], S.DIM_COIN)
-    store.publish("dim_coin", jobs._gate(good, S.DIM_COIN))
+    store.publish("dim_coin", jobs.gate_required(good, S.DIM_COIN))
     bad = good.withColumn("coin_id", F.lit(None).cast("string"))
     with pytest.raises(Exception):
-        store.publish("dim_coin", jobs._gate(bad, S.DIM_COIN))
+        store.publish("dim_coin", jobs.gate_required(bad, S.DIM_COIN))
     fresh = TableStore(spark, f"{scratch}/w")
     assert fresh.read("dim_coin").first()["coin_id"] == "c"
 
@@ -89,8 +89,8 @@ def test_backfill_by_day_equals_full_and_resumes(spark, scratch):
     w = f"{scratch}/w"
     store = TableStore(spark, w)
     store.record_done("backfill_days", "2024-01-01")  # as if a first run stopped after day one...
-    jobs.incremental_run(store, jobs._cut(tables.clean_prices(spark, root), "2024-01-02"),
-                         jobs._cut(tables.clean_sentiment(spark, root), "2024-01-02"))
+    jobs.incremental_run(store, jobs.rows_before(tables.clean_prices(spark, root), "2024-01-02"),
+                         jobs.rows_before(tables.clean_sentiment(spark, root), "2024-01-02"))
     out = jobs.daily_backfill_replay(spark, root, w)
     star = Star.from_staging(spark, root)
     assert {r["table_name"]: r["row_count"] for r in out.collect()} == {n: d.count() for n, d in star.tables().items()}

@@ -111,3 +111,19 @@ def test_landing_stream_equals_batch_load(spark, sf0001, scratch):
                                     base_roots=[sf0001])
     q.awaitTermination()
     assert _rows(spark.read.parquet(f"{scratch}/sappended")) == _rows(spark.read.parquet(f"{scratch}/bappended"))
+
+
+def test_landing_folder_stream_loads_each_file_once(spark, sf0001, scratch):
+    from snapmart.sources import landing
+    from snapmart.streaming.sources import stream_landing_folder
+
+    responses = tables.read_input(spark, sf0001, "feed_responses")
+    jobs.feed_capture_to_landing(spark, responses, f"{scratch}/land")
+    batch = landing.read_landing_objects(spark, f"{scratch}/land")
+    want = landing.price_flatten(batch).drop("file_path", "position")
+    for _ in range(2):  # a restart finds nothing new
+        q = queries.landing_stream_load(stream_landing_folder(spark, f"{scratch}/land"), f"{scratch}/stg",
+                                        f"{scratch}/q", f"{scratch}/appended", f"{scratch}/ck")
+        q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/appended")
+    assert _rows(got) == _rows(want.select(*got.columns))
