@@ -93,6 +93,10 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(self.version_dir(name, v))
 
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """A committed earlier version of a table (for comparing before and after)."""
+        return self.spark.read.parquet(self.version_dir(name, version))
+
     def _commit(self, name: str, version: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(version, now)], VERSION_LOG)

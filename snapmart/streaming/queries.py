@@ -129,7 +129,8 @@ def star_stream_refresh(feeds: DataFrame, store: TableStore, checkpoint: str, tr
     """Keep the star current from the combined staging stream (see ``combined_feeds``).
 
     Each micro-batch merges dimensions, then facts, by key; ``extra`` may add
-    derived results, called with (star, raw prices, touched dates).
+    derived results, called with (star, raw prices, touched dates, the coin
+    state before the batch).
     """
     star = StreamStar(store)
 
@@ -137,9 +138,11 @@ def star_stream_refresh(feeds: DataFrame, store: TableStore, checkpoint: str, tr
         raw_p, raw_s = split_feeds(batch)
         raw_p = raw_p.checkpoint(eager=True)
         raw_s = raw_s.checkpoint(eager=True)
+        prior_version = store.current_version("coin_latest")
         touched = star.apply(raw_p, raw_s, _now())
         if extra is not None:
-            extra(star, raw_p, touched)
+            prior = None if prior_version is None else store.read_version("coin_latest", prior_version)
+            extra(star, raw_p, touched, prior)
 
     return _start(feeds, checkpoint, apply, trigger_once)
 
@@ -147,9 +150,9 @@ def star_stream_refresh(feeds: DataFrame, store: TableStore, checkpoint: str, tr
 def stream_movement_alerts(feeds: DataFrame, store: TableStore, checkpoint: str, pct: float = 10.0,
                            trigger_once: bool = True) -> StreamingQuery:
     """Movement alerts kept current; a late or repeated row corrects the alerts it affects."""
-    def alerts(star: StreamStar, raw_p: DataFrame, touched) -> None:
+    def alerts(star: StreamStar, raw_p: DataFrame, touched, prior) -> None:
         if touched is not None:
-            star.refresh_movement_alerts(stg_prices(raw_p), pct)
+            star.refresh_movement_alerts(stg_prices(raw_p), pct, prior)
 
     return star_stream_refresh(feeds, store, checkpoint, trigger_once, alerts)
 
@@ -157,7 +160,7 @@ def stream_movement_alerts(feeds: DataFrame, store: TableStore, checkpoint: str,
 def stream_sentiment_asof(feeds: DataFrame, store: TableStore, checkpoint: str, tolerance="1 hour",
                           trigger_once: bool = True) -> StreamingQuery:
     """Sentiment matched to the latest earlier price fetch, kept current as both feeds arrive."""
-    def asof(star: StreamStar, raw_p: DataFrame, touched) -> None:
+    def asof(star: StreamStar, raw_p: DataFrame, touched, prior) -> None:
         star.refresh_fetch_changes(touched)
         star.refresh_sentiment_asof(tolerance)
 
