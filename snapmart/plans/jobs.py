@@ -141,12 +141,20 @@ def upsert_sentiment(target: DataFrame | None, batch: DataFrame) -> DataFrame:
     return best.select("sentiment_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def incremental_run(store: TableStore, prices: DataFrame, sentiment: DataFrame, as_of=None) -> None:
+def incremental_run(
+    store: TableStore, prices: DataFrame, sentiment: DataFrame, as_of=None, loaded: DataFrame | None = None
+) -> None:
     """One incremental refresh of a stored star from cleaned staging rows.
 
     Dimensions are rebuilt. Each fact takes the rows after its feed's committed
     mark plus earlier rows whose key it lacks, merges them by key, and only then
     advances the mark. The four tables are refreshed as concurrent jobs.
+
+    ``loaded`` (feed, fetch_timestamp) lists the fetches appended to staging
+    since the last refresh, as the loader logs them. Earlier rows can only
+    have arrived with those fetches, so the price fact then looks for missing
+    keys among their rows and the fetch dates they touch, instead of
+    anti-joining all of staging history against the whole fact.
     """
     star = Star(prices, sentiment, as_of)
     if store.current_version(PRICE_FACT) is None or store.current_version(SENT_FACT) is None:
@@ -155,12 +163,12 @@ def incremental_run(store: TableStore, prices: DataFrame, sentiment: DataFrame,
     in_parallel(
         lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
         lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
-        lambda: _refresh_price_fact(store, prices),
+        lambda: _refresh_price_fact(store, prices, loaded),
         lambda: _refresh_sentiment_fact(store, sentiment),
     )
 
 
-def _refresh_price_fact(store: TableStore, prices: DataFrame) -> None:
+def _refresh_price_fact(store: TableStore, prices: DataFrame, loaded: DataFrame | None = None) -> None:
     priced = prices.where(F.col("coin_id").isNotNull())
     mark = store.mark("prices")
     target = store.read(PRICE_FACT)
@@ -168,9 +176,13 @@ def _refresh_price_fact(store: TableStore, prices: DataFrame) -> None:
         batch_rows = priced
     else:
         newer = priced.where(F.col("fetch_timestamp") > F.lit(mark))
-        older = priced.where(F.col("fetch_timestamp") <= F.lit(mark)).withColumn(
-            "_sid", K.snapshot_id("coin_id", "fetch_timestamp")
-        )
+        older = priced.where(F.col("fetch_timestamp") <= F.lit(mark))
+        if loaded is not None:
+            fetches = loaded.where(F.col("feed") == "prices").select("fetch_timestamp").distinct()
+            older = older.join(fetches, "fetch_timestamp", "left_semi")
+            dates = older.select(F.date_format("fetch_timestamp", "yyyyMMdd").alias(DATE_PARTITION)).distinct()
+            target = target.join(dates, DATE_PARTITION, "left_semi")
+        older = older.withColumn("_sid", K.snapshot_id("coin_id", "fetch_timestamp"))
         lacking = older.join(
             target.select(F.col("snapshot_id").alias("_sid")), "_sid", "left_anti"
         ).drop("_sid")
@@ -390,6 +402,7 @@ def init_staging(spark: SparkSession, staging_root: str) -> None:
 def landing_to_staging_load(
     spark: SparkSession, objects: DataFrame, staging_root: str, quarantine_root: str,
     appended_root: str | None = None, base_roots: tuple[str, ...] | list[str] = (),
+    load_log: str | None = None,
 ) -> DataFrame:
     """Load landed objects into the raw staging tables, each file once.
 
@@ -398,7 +411,10 @@ def landing_to_staging_load(
     the feed's staging table, base or appended) are skipped, so a rerun or a
     restart appends nothing twice. Broken files are written with their reason
     to ``quarantine_root``; the appended price rows are also logged under
-    ``appended_root`` when given. Returns (file_path, feed, status, rows).
+    ``appended_root`` when given. When ``load_log`` is given, each loaded
+    file's (feed, fetch_timestamp, file_path, loaded_at) is appended there
+    after its rows, for refreshes to find late fetches without scanning
+    history. Returns (file_path, feed, status, rows).
     """
     session.configure(spark)
     init_staging(spark, staging_root)
@@ -420,6 +436,11 @@ def landing_to_staging_load(
         prices.write.mode("append").parquet(appended_root)
     sentiment = landing.flatten_sentiment(loaded).select(*landing.STAGING_SENTIMENT_COLUMNS)
     sentiment.write.mode("append").parquet(tables.table_path(staging_root, "stg_sentiment_raw"))
+    if load_log:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded.select("feed", "fetch_timestamp", "file_path", F.lit(now).alias("loaded_at")).write.mode(
+            "append"
+        ).parquet(load_log)
     return landing.load_status(judged, others)
 
 
@@ -442,10 +463,33 @@ def hourly_refresh_run(
     feed_capture_to_landing(spark, responses, landing_root, "capture")
     captured = landing.read_landing_objects(spark, landing_root)
     all_objects = objects.unionByName(captured.select(*objects.columns))
-    landing_to_staging_load(spark, all_objects, staging_root, f"{warehouse_root}/_quarantine", base_roots=base_roots)
+    log = f"{warehouse_root}/_load_log"
+    landing_to_staging_load(
+        spark, all_objects, staging_root, f"{warehouse_root}/_quarantine", base_roots=base_roots, load_log=log
+    )
     everything = [*base_roots, staging_root]
     store = TableStore(spark, warehouse_root)
-    incremental_run(store, tables.clean_prices(spark, everything), tables.clean_sentiment(spark, everything), as_of)
+    pending = pending_loads(store, log)
+    incremental_run(
+        store, tables.clean_prices(spark, everything), tables.clean_sentiment(spark, everything), as_of, pending
+    )
+    if pending is not None:
+        store.advance_mark("load_log", pending.agg(F.max("loaded_at")).first()[0])
     quality_checks_run(spark, everything, warehouse_root)
     return star_counts(store)
 
+
+def pending_loads(store: TableStore, log: str) -> DataFrame | None:
+    """Load-log entries newer than the last refresh that consumed the log.
+
+    None means no bound is known (no log, or a stored fact that no refresh has
+    reconciled with the log yet); refreshes then search all earlier rows.
+    """
+    entries = read_or_none(store.spark, log)
+    if entries is None:
+        return None
+    consumed = store.mark("load_log")
+    if consumed is None:
+        return entries if store.current_version(PRICE_FACT) is None else None
+    return entries.where(F.col("loaded_at") > F.lit(consumed))
+

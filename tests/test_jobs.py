@@ -109,3 +109,18 @@ def test_empty_star_tables_and_sql_views(spark, sf0001, scratch):
     star.register_views()
     n = spark.sql("SELECT count(*) FROM fact_price_snapshots f JOIN dim_coin c USING (coin_key)").first()[0]
     assert n == star.fact_price_snapshots.count()
+
+
+def test_refresh_with_load_log_finds_late_fetches(spark, scratch):
+    import datetime as dt
+
+    early = [price_row("2024-01-01 00:00:00", "a", 1, 1, 0), price_row("2024-01-03 00:00:00", "a", 3, 3, 0)]
+    late = [price_row("2024-01-02 00:00:00", "a", 2, 2, 0), price_row("2024-01-02 00:00:00", "b", 5, 5, 0)]
+    sent = stg_sentiment(sentiment_df(spark, [sent_row("2024-01-01 00:00:01", 10, "Fear", "2024-01-01 00:00:00")]))
+    store = TableStore(spark, f"{scratch}/w")
+    jobs.build_star(store, Star(stg_prices(prices_df(spark, early)), sent))
+    log = spark.createDataFrame([("prices", dt.datetime(2024, 1, 2), "f", dt.datetime(2024, 2, 1))],
+                                "feed string, fetch_timestamp timestamp, file_path string, loaded_at timestamp")
+    everything = stg_prices(prices_df(spark, early + late))
+    jobs.incremental_run(store, everything, sent, loaded=log)
+    _same_tables(TableStore(spark, f"{scratch}/w"), Star(everything, sent))
