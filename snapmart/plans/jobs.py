@@ -125,7 +125,7 @@ def merge_price_fact(store: TableStore, batch_fact: DataFrame) -> None:
         batch.select("snapshot_id"), "snapshot_id", "left_anti"
     )
     merged = kept.unionByName(batch.select(*kept.columns))
-    # Cut the lineage to the files about to be replaced before overwriting them.
+    # Materialize once: the touched dates are listed, then the rows written.
     merged = merged.checkpoint(eager=True)
     store.overwrite_partitions(PRICE_FACT, merged, [DATE_PARTITION])
 

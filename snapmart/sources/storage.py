@@ -1,11 +1,16 @@
 """Stored warehouse tables on plain Parquet: versions, partition upserts and marks.
 
-Parquet has no transactions, so each table is a folder of versions. A version
-is written in full to a new folder and becomes current only when a row naming
-it is appended to the table's ``_versions`` log; a job that dies halfway leaves
-an unnamed folder that readers never see. The price fact is large, so it is
-not copied per run: its current version is partitioned by fetch date and an
-upsert rewrites only the dates a batch touches (dynamic partition overwrite).
+Nothing is ever deleted or overwritten. Every write goes to a fresh folder
+with a unique name and becomes visible only when a row naming it is appended
+to the table's ``_versions`` log; a job that dies halfway leaves an unnamed
+folder that readers never see, and a retry writes elsewhere.
+
+A *full* version holds the whole table. A *partial* version holds only some
+partitions (for example the fetch dates an upsert touched) and its log row
+lists them; readers take each partition from the newest version holding it,
+so an upsert never copies untouched partitions. When partial versions pile
+up, :meth:`TableStore.compact` writes a new full version.
+
 Committed high-water marks live in an append-only log per feed
 (``_marks/<feed>``), advanced only after the data they describe is written.
 Different tables and marks live in different folders, so independent writes
@@ -15,6 +20,7 @@ may run as concurrent Spark jobs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_LOG = T.StructType(
-    [T.StructField("version", T.LongType()), T.StructField("committed_at", T.TimestampType())]
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("partition_column", T.StringType()),
+        T.StructField("partitions", T.ArrayType(T.StringType())),
+    ]
 )
 MARK_LOG = T.StructType(
     [
@@ -43,6 +55,10 @@ def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = N
         return None
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _rebalanced(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -57,78 +73,137 @@ class TableStore:
     """Versioned Parquet tables under one root folder.
 
     One store object is the single writer of its root: it remembers the
-    versions and marks it has read or committed, so a job asks the logs once.
+    version logs and marks it has read or committed, so a job asks them once.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._versions: dict[str, int | None] = {}
+        self._logs: dict[str, list] = {}
         self._marks: dict[str, object] = {}
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _log(self, name: str) -> str:
+    def _log_path(self, name: str) -> str:
         return f"{self.table_dir(name)}/_versions"
 
+    def _log(self, name: str) -> list:
+        if name not in self._logs:
+            log = read_or_none(self.spark, self._log_path(name), VERSION_LOG)
+            self._logs[name] = [] if log is None else sorted(log.collect(), key=lambda r: r["version"])
+        return self._logs[name]
+
     def current_version(self, name: str) -> int | None:
-        if name not in self._versions:
-            log = read_or_none(self.spark, self._log(name), VERSION_LOG)
-            self._versions[name] = None if log is None else log.agg(F.max("version")).first()[0]
-        return self._versions[name]
+        log = self._log(name)
+        return log[-1]["version"] if log else None
 
-    def version_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:06d}"
+    def _fresh_dir(self, name: str, version: int) -> str:
+        return f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, name: str, version: int, path: str, column: str | None, parts: list[str] | None) -> None:
+        row = self.spark.createDataFrame([(version, _now(), path, column, parts)], VERSION_LOG)
+        row.coalesce(1).write.mode("append").parquet(self._log_path(name))
+        self._log(name).append(row.first())
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        """A committed full version of a table (for comparing before and after)."""
+        entry = next(r for r in self._log(name) if r["version"] == version)
+        return self.spark.read.parquet(entry["path"])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current version of a table, or None when it was never committed.
+        """The current table, or None when it was never committed.
 
-        Pass the schema for tables that may be empty and partitioned (no file
-        then carries one).
+        Each partition comes from the newest version holding it. Pass the
+        schema for tables that may be empty and partitioned (no file then
+        carries one).
         """
-        v = self.current_version(name)
-        if v is None:
+        log = self._log(name)
+        if not log:
             return None
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(self.version_dir(name, v))
-
-    def read_version(self, name: str, version: int) -> DataFrame:
-        """A committed earlier version of a table (for comparing before and after)."""
-        return self.spark.read.parquet(self.version_dir(name, version))
-
-    def _commit(self, name: str, version: int) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(version, now)], VERSION_LOG)
-        row.coalesce(1).write.mode("append").parquet(self._log(name))
-        self._versions[name] = version
+        base = None
+        owners: dict[str, str] = {}
+        column = None
+        for entry in log:
+            if entry["partitions"] is None:
+                base, owners = entry["path"], {}
+            else:
+                column = entry["partition_column"]
+                for p in entry["partitions"]:
+                    owners[p] = entry["path"]
+
+        def reader(without: str | None = None):
+            if schema is None:
+                return self.spark.read
+            kept = [f for f in schema.fields if f.name != without]
+            return self.spark.read.schema(T.StructType(kept))
+
+        base_df = None
+        if base is not None:
+            base_df = reader().parquet(base)
+            if owners:
+                base_df = base_df.where(~F.col(column).cast("string").isin(list(owners)))
+        if not owners:
+            return base_df
+        # All partitions owned by partial versions in one scan of their leaf
+        # folders; the partition value is restored from each file's path.
+        leaves = [f"{path}/{column}={value}" for value, path in owners.items()]
+        if schema is not None and column in schema.fieldNames():
+            col_type = schema[column].dataType
+        elif base_df is not None:
+            col_type = base_df.schema[column].dataType
+        else:
+            col_type = T.StringType()
+        owned = reader(column).parquet(*leaves)
+        value = F.regexp_extract(F.col("_metadata.file_path"), f"/{column}=([^/]+)/", 1)
+        owned = owned.withColumn(column, value.cast(col_type))
+        if base_df is None:
+            return owned
+        return base_df.unionByName(owned.select(*base_df.columns))
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the table's next version, then make it current."""
+        """Write ``df`` as the table's next full version, then make it current."""
         current = self.current_version(name)
         version = 1 if current is None else current + 1
-        writer = _rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        path = self._fresh_dir(name, version)
+        writer = _rebalanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_dir(name, version))
-        self._commit(name, version)
+        writer.parquet(path)
+        self._commit(name, version, path, None, None)
         return version
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Replace, in the current version, only the partitions present in ``df``.
+        """Make the partitions present in ``df`` hold exactly its rows; others stay.
 
-        ``df`` must not read the folder it replaces; checkpoint it first.
+        The rows go to a fresh folder listed as the new owner of those
+        partitions. ``df`` should be materialized (checkpointed): its partition
+        values are listed before the write.
         """
-        version = self.current_version(name)
-        if version is None:
+        if self.current_version(name) is None:
             self.publish(name, df, partition_by)
             return
-        (
-            _rebalanced(df, partition_by).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.version_dir(name, version))
-        )
+        (column,) = partition_by
+        values = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+        if not values:
+            return
+        version = self.current_version(name) + 1
+        path = self._fresh_dir(name, version)
+        _rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(column).parquet(path)
+        self._commit(name, version, path, column, sorted(values))
+
+    def partial_versions(self, name: str) -> int:
+        """Partial versions since the last full one."""
+        n = 0
+        for entry in self._log(name):
+            n = 0 if entry["partitions"] is None else n + 1
+        return n
+
+    def compact(self, name: str, partition_by: list[str], schema: T.StructType | None = None) -> None:
+        """Write the current table as one full version, so reads touch one folder."""
+        current = self.read(name, schema)
+        if current is not None:
+            self.publish(name, current.checkpoint(eager=True), partition_by)
 
     def mark(self, name: str):
         """The highest committed mark of a feed, or None."""
@@ -141,8 +216,7 @@ class TableStore:
         """Record a mark; the effective mark is the highest ever recorded."""
         if mark is None:
             return
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(name, mark, now)], MARK_LOG)
+        row = self.spark.createDataFrame([(name, mark, _now())], MARK_LOG)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_marks/{name}")
         current = self.mark(name)
         self._marks[name] = mark if current is None or mark > current else current
