@@ -396,7 +396,7 @@ def init_staging(spark: SparkSession, staging_root: str) -> None:
         target = tables.table_path(staging_root, name)
         if read_or_none(spark, target) is not None:
             continue
-        spark.createDataFrame([], tables.INPUT_SCHEMAS[name]).write.mode("overwrite").parquet(target)
+        spark.createDataFrame([], tables.INPUT_SCHEMAS[name]).write.mode("append").parquet(target)
 
 
 def landing_to_staging_load(
