@@ -421,12 +421,12 @@ def landing_to_staging_load(
     everything = [*base_roots, staging_root]
     staged_p = tables.raw_prices(spark, everything)
     staged_s = tables.raw_sentiment(spark, everything)
-    judged, others = landing.load_plan(objects, staged_p, staged_s)
+    assessed, others = landing.load_plan(objects, staged_p, staged_s)
     # The plan reads the staging tables it appends to; materialize it first.
-    judged = judged.checkpoint(eager=True)
-    loaded = judged.where(F.col("status") == "loaded")
+    assessed = assessed.checkpoint(eager=True)
+    loaded = assessed.where(F.col("status") == "loaded")
     (
-        judged.where(F.col("status") == "quarantined")
+        assessed.where(F.col("status") == "quarantined")
         .select("file_path", "feed", "reason", "fetch_timestamp")
         .write.mode("append").parquet(quarantine_root)
     )
@@ -441,7 +441,7 @@ def landing_to_staging_load(
         loaded.select("feed", "fetch_timestamp", "file_path", F.lit(now).alias("loaded_at")).write.mode(
             "append"
         ).parquet(load_log)
-    return landing.load_status(judged, others)
+    return landing.load_status(assessed, others)
 
 
 def hourly_refresh_run(
