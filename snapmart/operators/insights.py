@@ -79,22 +79,30 @@ def series_by_coin(
     """One ordered (timestamp, current_price) series per coin over [start, end).
 
     The output shape is one array per coin, so pass a time range for long
-    histories; the array is built by one sorted collect per coin.
+    histories. Points are sorted within (coin, day) groups first; the per-coin
+    step only concatenates the sorted day arrays in day order, so no task
+    sorts a whole coin.
     """
     rows = fact.join(times.select("timestamp_key", "timestamp"), "timestamp_key")
     if start is not None:
         rows = rows.where(F.col("timestamp") >= F.lit(start).cast("timestamp"))
     if end is not None:
         rows = rows.where(F.col("timestamp") < F.lit(end).cast("timestamp"))
-    grouped = rows.groupBy("coin_key").agg(
-        F.count("*").alias("points"),
+    daily = rows.groupBy("coin_key", F.to_date("timestamp").alias("_day")).agg(
+        F.count("*").alias("_n"),
         F.array_sort(F.collect_list(F.struct("timestamp", "snapshot_id", "current_price"))).alias("_pts"),
     )
+    grouped = daily.groupBy("coin_key").agg(
+        F.sum("_n").alias("points"),
+        F.flatten(
+            F.transform(F.array_sort(F.collect_list(F.struct("_day", "_pts"))), lambda d: d["_pts"])
+        ).alias("_pts"),
+    )
     series = F.transform(
         "_pts", lambda p: F.struct(p["timestamp"].alias("timestamp"), p["current_price"].alias("current_price"))
     )
     return grouped.join(coins.select("coin_key", "name"), "coin_key", "left").select(
-        "coin_key", "name", "points", series.alias("series")
+        "coin_key", "name", F.col("points").cast("long").alias("points"), series.alias("series")
     )
 
 
