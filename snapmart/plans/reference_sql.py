@@ -225,6 +225,16 @@ SELECT *, CASE WHEN previous_price <> 0 THEN 100.0 * (current_price / previous_p
 FROM m WHERE abs(CASE WHEN previous_price <> 0 THEN 100.0 * (current_price / previous_price - 1) END) >= 10
 """
 
+COIN_RETURN_SERIES = STAR_CTES + """, m AS (
+  SELECT coin_id, fetch_timestamp, current_price,
+         lag(fetch_timestamp) OVER (PARTITION BY coin_id ORDER BY fetch_timestamp) AS previous_fetch_timestamp,
+         lag(current_price) OVER (PARTITION BY coin_id ORDER BY fetch_timestamp) AS previous_price
+  FROM snap)
+SELECT *, CASE WHEN previous_price <> 0 THEN 100.0 * (current_price / previous_price - 1) END AS return_pct,
+       CASE WHEN current_price > 0 AND previous_price > 0 THEN ln(current_price / previous_price) END AS log_return
+FROM m
+"""
+
 PRICE_SPIKE_ANOMALIES = STAR_CTES + """, w AS (
   SELECT coin_id, fetch_timestamp, current_price,
     avg(current_price) OVER prev AS window_mean, stddev_samp(current_price) OVER prev AS window_stddev,
@@ -372,6 +382,7 @@ REPORT_SQL = {
     "sentiment_asof_price": SENTIMENT_ASOF_PRICE,
     "sentiment_price_corr": SENTIMENT_PRICE_CORR,
     "movement_alerts": MOVEMENT_ALERTS,
+    "coin_return_series": COIN_RETURN_SERIES,
     "price_spike_anomalies": PRICE_SPIKE_ANOMALIES,
     "multi_window_compare": MULTI_WINDOW_COMPARE,
     "dim_coin_scd2": DIM_COIN_SCD2,

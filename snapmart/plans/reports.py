@@ -143,6 +143,10 @@ def sentiment_price_corr(spark: SparkSession, root: str, tolerance="1 hour") ->
 
 # Per-coin history.
 
+def coin_return_series(spark: SparkSession, root: str) -> DataFrame:
+    return history.coin_returns(_star(spark, root).snapshot_rows)
+
+
 def movement_alerts(spark: SparkSession, root: str, pct: float = 10.0) -> DataFrame:
     return history.movement_alerts(_star(spark, root).snapshot_rows, pct)
 
