@@ -283,11 +283,14 @@ def daily_backfill_replay(spark: SparkSession, staging_root: str, warehouse_root
         .collect()
     )
     committed = store.done("backfill_days")
+    # Rows at or before a day's mark were all in an earlier day's input, so no
+    # earlier key can be missing: an empty load log skips that search.
+    nothing_late = spark.createDataFrame([], "feed string, fetch_timestamp timestamp")
     for day in days:
         if day.isoformat() in committed:
             continue
         end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        incremental_run(store, rows_before(prices, end), rows_before(sentiment, end), as_of)
+        incremental_run(store, rows_before(prices, end), rows_before(sentiment, end), as_of, nothing_late)
         store.record_done("backfill_days", day.isoformat())
     return star_counts(store)
 
