@@ -164,7 +164,7 @@ def incremental_run(
         lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
         lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
         lambda: _refresh_price_fact(store, prices, loaded),
-        lambda: _refresh_sentiment_fact(store, sentiment),
+        lambda: _refresh_sentiment_fact(store, sentiment, loaded),
     )
 
 
@@ -191,18 +191,25 @@ def _refresh_price_fact(store: TableStore, prices: DataFrame, loaded: DataFrame
     store.advance_mark("prices", _max_ts(priced))
 
 
-def _refresh_sentiment_fact(store: TableStore, sentiment: DataFrame) -> None:
+def _refresh_sentiment_fact(store: TableStore, sentiment: DataFrame, loaded: DataFrame | None = None) -> None:
+    """Merge new and late sentiment rows into the stored fact.
+
+    Earlier rows are merged by the fact's own rule (the latest fetch of a
+    reading wins) rather than only when their key is missing: a late fetch of
+    a stored reading may be its latest one. The fact is one row per daily
+    reading, so merging all earlier rows when no load log bounds them is cheap.
+    """
     s_mark = store.mark("sentiment")
     s_target = store.read(SENT_FACT)
     if s_mark is None:
         s_rows = sentiment
     else:
         s_new = sentiment.where(F.col("fetch_timestamp") > F.lit(s_mark))
-        s_old = sentiment.where(F.col("fetch_timestamp") <= F.lit(s_mark)).withColumn(
-            "_sid", K.sentiment_id("timestamp")
-        )
-        s_lacking = s_old.join(s_target.select(F.col("sentiment_id").alias("_sid")), "_sid", "left_anti").drop("_sid")
-        s_rows = s_new.unionByName(s_lacking)
+        s_old = sentiment.where(F.col("fetch_timestamp") <= F.lit(s_mark))
+        if loaded is not None:
+            fetches = loaded.where(F.col("feed") == "sentiment").select("fetch_timestamp").distinct()
+            s_old = s_old.join(fetches, "fetch_timestamp", "left_semi")
+        s_rows = s_new.unionByName(s_old)
     merged = upsert_sentiment(s_target, marts.fact_sentiment(s_rows)).checkpoint(eager=True)
     store.publish(SENT_FACT, gate_required(merged, S.FACT_SENTIMENT))
     store.advance_mark("sentiment", _max_ts(sentiment))

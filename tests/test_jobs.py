@@ -124,3 +124,15 @@ def test_refresh_with_load_log_finds_late_fetches(spark, scratch):
     everything = stg_prices(prices_df(spark, early + late))
     jobs.incremental_run(store, everything, sent, loaded=log)
     _same_tables(TableStore(spark, f"{scratch}/w"), Star(everything, sent))
+
+
+def test_late_fetch_of_a_stored_reading_wins_when_it_is_the_latest(spark, scratch):
+    p = stg_prices(prices_df(spark, [price_row("2024-01-01 12:00:00", "a", 1, 1, 0)]))
+    first = [sent_row("2024-01-01 10:00:00", 10, "Fear", "2024-01-01 00:00:00"),
+             sent_row("2024-01-01 12:00:00", 30, "Fear", "2024-01-02 00:00:00")]
+    late = [sent_row("2024-01-01 11:00:00", 20, "Fear", "2024-01-01 00:00:00")]
+    store = TableStore(spark, f"{scratch}/w")
+    jobs.build_star(store, Star(p, stg_sentiment(sentiment_df(spark, first))))
+    everything = stg_sentiment(sentiment_df(spark, first + late))
+    jobs.incremental_run(store, p, everything)
+    _same_tables(TableStore(spark, f"{scratch}/w"), Star(p, everything))
