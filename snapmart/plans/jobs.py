@@ -152,8 +152,8 @@ def incremental_run(
 
     ``loaded`` (feed, fetch_timestamp) lists the fetches appended to staging
     since the last refresh, as the loader logs them. Earlier rows can only
-    have arrived with those fetches, so the price fact then looks for missing
-    keys among their rows and the fetch dates they touch, instead of
+    have arrived with those fetches, so the facts then merge just their rows
+    (complete key groups, since a key includes its fetch time) instead of
     anti-joining all of staging history against the whole fact.
     """
     star = Star(prices, sentiment, as_of)
@@ -178,15 +178,17 @@ def _refresh_price_fact(store: TableStore, prices: DataFrame, loaded: DataFrame
         newer = priced.where(F.col("fetch_timestamp") > F.lit(mark))
         older = priced.where(F.col("fetch_timestamp") <= F.lit(mark))
         if loaded is not None:
+            # All rows of a logged fetch share its fetch time, so these are
+            # complete key groups: their fact rows are exactly the full-build
+            # rows and replace stored ones.
             fetches = loaded.where(F.col("feed") == "prices").select("fetch_timestamp").distinct()
-            older = older.join(fetches, "fetch_timestamp", "left_semi")
-            dates = older.select(F.date_format("fetch_timestamp", "yyyyMMdd").alias(DATE_PARTITION)).distinct()
-            target = target.join(dates, DATE_PARTITION, "left_semi")
-        older = older.withColumn("_sid", K.snapshot_id("coin_id", "fetch_timestamp"))
-        lacking = older.join(
-            target.select(F.col("snapshot_id").alias("_sid")), "_sid", "left_anti"
-        ).drop("_sid")
-        batch_rows = newer.unionByName(lacking)
+            batch_rows = newer.unionByName(older.join(fetches, "fetch_timestamp", "left_semi"))
+        else:
+            older = older.withColumn("_sid", K.snapshot_id("coin_id", "fetch_timestamp"))
+            lacking = older.join(
+                target.select(F.col("snapshot_id").alias("_sid")), "_sid", "left_anti"
+            ).drop("_sid")
+            batch_rows = newer.unionByName(lacking)
     merge_price_fact(store, gate_required(marts.fact_price_snapshots(batch_rows), S.FACT_PRICE_SNAPSHOTS))
     store.advance_mark("prices", _max_ts(priced))
 
