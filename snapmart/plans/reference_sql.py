@@ -235,6 +235,18 @@ SELECT *, CASE WHEN previous_price <> 0 THEN 100.0 * (current_price / previous_p
 FROM m
 """
 
+RANK_STABILITY = STAR_CTES + """, m AS (
+  SELECT coin_id, market_cap_rank,
+         lag(market_cap_rank) OVER (PARTITION BY coin_id ORDER BY fetch_timestamp) AS prev,
+         row_number() OVER (PARTITION BY coin_id ORDER BY fetch_timestamp) AS rn
+  FROM snap)
+SELECT coin_id, count(*) AS pairs,
+       count(*) FILTER (WHERE market_cap_rank IS DISTINCT FROM prev) AS rank_changes,
+       avg(CASE WHEN market_cap_rank IS DISTINCT FROM prev THEN 1.0 ELSE 0.0 END) AS change_rate,
+       avg(abs(market_cap_rank - prev)) AS mean_abs_rank_move
+FROM m WHERE rn > 1 GROUP BY coin_id
+"""
+
 PRICE_SPIKE_ANOMALIES = STAR_CTES + """, w AS (
   SELECT coin_id, fetch_timestamp, current_price,
     avg(current_price) OVER prev AS window_mean, stddev_samp(current_price) OVER prev AS window_stddev,
@@ -383,6 +395,7 @@ REPORT_SQL = {
     "sentiment_price_corr": SENTIMENT_PRICE_CORR,
     "movement_alerts": MOVEMENT_ALERTS,
     "coin_return_series": COIN_RETURN_SERIES,
+    "rank_stability": RANK_STABILITY,
     "price_spike_anomalies": PRICE_SPIKE_ANOMALIES,
     "multi_window_compare": MULTI_WINDOW_COMPARE,
     "dim_coin_scd2": DIM_COIN_SCD2,

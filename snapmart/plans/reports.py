@@ -147,6 +147,10 @@ def coin_return_series(spark: SparkSession, root: str) -> DataFrame:
     return history.coin_returns(_star(spark, root).snapshot_rows)
 
 
+def rank_stability(spark: SparkSession, root: str) -> DataFrame:
+    return history.rank_stability(_star(spark, root).snapshot_rows)
+
+
 def movement_alerts(spark: SparkSession, root: str, pct: float = 10.0) -> DataFrame:
     return history.movement_alerts(_star(spark, root).snapshot_rows, pct)
 
