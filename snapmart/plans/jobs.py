@@ -339,7 +339,9 @@ def write_envelopes(envelopes: DataFrame, landing_root: str, bucket: str) -> Dat
 
     Runs inside executor tasks (Arrow batches through ``mapInPandas``) with a
     filesystem client for the root's scheme; returns (path, bytes) per file.
-    Writing a file again with the same content makes reruns idempotent.
+    A file already holding the same bytes is left alone, so reruns and task
+    retries change nothing; only a newer response for the same second
+    replaces a landed file.
     """
     docs = envelopes.select(
         F.concat(F.lit(bucket + "/"), F.col("file_path")).alias("path"),
@@ -358,10 +360,16 @@ def write_envelopes(envelopes: DataFrame, landing_root: str, bucket: str) -> Dat
             sizes = []
             for path, text in zip(pdf["path"], pdf["text"]):
                 full = posixpath.join(base, path)
-                fs.create_dir(posixpath.dirname(full), recursive=True)
                 data = text.encode("utf-8")
-                with fs.open_output_stream(full) as out:
-                    out.write(data)
+                info = fs.get_file_info(full)
+                same = False
+                if info.type == pafs.FileType.File and info.size == len(data):
+                    with fs.open_input_stream(full) as existing:
+                        same = existing.read() == data
+                if not same:
+                    fs.create_dir(posixpath.dirname(full), recursive=True)
+                    with fs.open_output_stream(full) as out:
+                        out.write(data)
                 sizes.append(len(data))
             yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
 

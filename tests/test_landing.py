@@ -163,5 +163,7 @@ def test_capture_round_trip(spark, scratch):
     assert flat == decoded
     env = landing.landing_scan(landed).orderBy("file_path").collect()
     assert [e["fetch_timestamp"] for e in env] == [T0 + dt.timedelta(microseconds=500), T0 + dt.timedelta(seconds=1, microseconds=500)]
+    before = sorted(tuple(r) for r in landed.select("file_path", "modified_at").collect())
     jobs.feed_capture_to_landing(spark, resp, f"{scratch}/land")
-    assert landing.read_landing_objects(spark, f"{scratch}/land").count() == 2
+    again = landing.read_landing_objects(spark, f"{scratch}/land")
+    assert sorted(tuple(r) for r in again.select("file_path", "modified_at").collect()) == before
