@@ -445,17 +445,23 @@ def landing_to_staging_load(
     # The plan reads the staging tables it appends to; materialize it first.
     assessed = assessed.checkpoint(eager=True)
     loaded = assessed.where(F.col("status") == "loaded")
-    (
-        assessed.where(F.col("status") == "quarantined")
-        .select("file_path", "feed", "reason", "fetch_timestamp")
-        .write.mode("append").parquet(quarantine_root)
-    )
     prices = landing.flatten_prices(loaded).select(*landing.STAGING_PRICE_COLUMNS)
-    prices.write.mode("append").parquet(tables.table_path(staging_root, "stg_prices_raw"))
-    if appended_root:
-        prices.write.mode("append").parquet(appended_root)
     sentiment = landing.flatten_sentiment(loaded).select(*landing.STAGING_SENTIMENT_COLUMNS)
-    sentiment.write.mode("append").parquet(tables.table_path(staging_root, "stg_sentiment_raw"))
+
+    def append_prices() -> None:
+        prices.write.mode("append").parquet(tables.table_path(staging_root, "stg_prices_raw"))
+        if appended_root:
+            prices.write.mode("append").parquet(appended_root)
+
+    # Three independent appends to different folders, run as concurrent jobs;
+    # the load log is written only after all rows are in.
+    in_parallel(
+        lambda: assessed.where(F.col("status") == "quarantined")
+        .select("file_path", "feed", "reason", "fetch_timestamp")
+        .write.mode("append").parquet(quarantine_root),
+        append_prices,
+        lambda: sentiment.write.mode("append").parquet(tables.table_path(staging_root, "stg_sentiment_raw")),
+    )
     if load_log:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         loaded.select("feed", "fetch_timestamp", "file_path", F.lit(now).alias("loaded_at")).write.mode(
