@@ -53,7 +53,7 @@ ROW_IDS = {"fact_price_snapshots": "snapshot_id", "fact_sentiment": "sentiment_i
 STAR_MODELS = {"dim_coin", "dim_timestamp", "fact_price_snapshots", "fact_sentiment"}
 
 
-def _checks(kind: str, models: dict[str, DataFrame], only: list[str] | None) -> list[Check]:
+def _declared(kind: str, models: dict[str, DataFrame], only: list[str] | None) -> list[Check]:
     return [c for c in CHECKS if c.kind == kind and c.model in models and (only is None or c.model in only)]
 
 
@@ -71,16 +71,16 @@ def quality_report(models: dict[str, DataFrame], only: list[str] | None = None)
     """
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
-    for c in _checks("not_null", models, only):
+    for c in _declared("not_null", models, only):
         by_model.setdefault(c.model, []).append(c)
     for model, checks in by_model.items():
         counts = models[model].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(checks)])
         for i, c in enumerate(checks):
             parts.append(counts.select(*_row(model, c.column, "not_null", F.col(f"n{i}"))))
-    for c in _checks("unique", models, only):
+    for c in _declared("unique", models, only):
         dupes = duplicate_values(models[c.model], c.column).agg(F.count("*").alias("n"))
         parts.append(dupes.select(*_row(c.model, c.column, "unique", F.col("n"))))
-    for c in _checks("relationships", models, only):
+    for c in _declared("relationships", models, only):
         if c.parent_model not in models:
             continue
         orphans = orphans_of(models[c.model], c.column, models[c.parent_model], c.parent_column).agg(
@@ -112,7 +112,7 @@ def orphans_of(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFra
 def duplicate_key_values(models: dict[str, DataFrame]) -> DataFrame:
     """(model, column_name, value, occurrences) for every value breaking a unique check."""
     parts = []
-    for c in _checks("unique", models, None):
+    for c in _declared("unique", models, None):
         parts.append(
             duplicate_values(models[c.model], c.column).select(
                 F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"),
@@ -128,7 +128,7 @@ def duplicate_key_values(models: dict[str, DataFrame]) -> DataFrame:
 def null_check_rows(models: dict[str, DataFrame]) -> DataFrame:
     """One row per model row and checked column holding NULL, the row as JSON text."""
     parts = []
-    for c in _checks("not_null", models, None):
+    for c in _declared("not_null", models, None):
         df = models[c.model]
         row_text = F.to_json(
             F.struct(*[F.col(x) for x in df.columns]),
@@ -148,7 +148,7 @@ def null_check_rows(models: dict[str, DataFrame]) -> DataFrame:
 def orphan_fact_rows(models: dict[str, DataFrame]) -> DataFrame:
     """Fact rows whose non-NULL foreign key has no dimension row, per relationship."""
     parts = []
-    for c in _checks("relationships", models, None):
+    for c in _declared("relationships", models, None):
         if c.parent_model not in models:
             continue
         parts.append(
