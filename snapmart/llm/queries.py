@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import contamination, exact, mixing, urls
+from snapmart.llm import contamination, exact, mixing, near, urls
 from snapmart.sources.tables import table_path
 
 # Hosts and paths that the crawl may use: the longest rule that fits decides.
@@ -37,3 +37,8 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from each document."""
     return mixing.mix_counts(_read(spark, root, "documents"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of nearly equal documents and which of each group stays."""
+    return near.near_groups(_read(spark, root, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
