@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import contamination, exact, mixing, near, urls
+from snapmart.llm import contamination, exact, licences, mixing, near, pages, scoring, toxicity, urls
 from snapmart.sources.tables import table_path
 
 # Hosts and paths that the crawl may use: the longest rule that fits decides.
@@ -42,3 +42,35 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of nearly equal documents and which of each group stays."""
     return near.near_groups(_read(spark, root, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    found = _read(spark, root, "pages")
+    return pages.extract_main_text(found, pages.learn_tag_costs(found), ["page_id", "url"])
+
+
+def not_in_fold(folds: int, held_out: int):
+    """Condition on an id column: its checksum does not fall in the held-out fold."""
+    return lambda doc_id: F.pmod(F.crc32(doc_id.cast("string")), F.lit(folds)) != held_out
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document under a model of the others' language."""
+    return scoring.score_documents(_read(spark, root, "documents"), not_in_fold(5, 1))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of each document and whether it is rejected."""
+    docs, learns = _read(spark, root, "documents"), not_in_fold(4, 2)
+    scored = toxicity.score_toxicity(docs, toxicity.learn(docs, _read(spark, root, "labels"), learns), ["doc_id"])
+    return scored.select("doc_id", F.coalesce(~learns(F.col("doc_id")), F.lit(True)).alias("held_out"), "score",
+                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names, and how well its first notice is covered."""
+    found = licences.scan_licences(_read(spark, root, "documents"))
+    return found.select("doc_id", "n_words", F.size("found").cast("long").alias("n_found"),
+                        F.array_join(F.array_sort(F.array_distinct("found.licence")), ",").alias("licences"),
+                        F.get("found.coverage", F.lit(0)).alias("coverage"), F.get("found.first", F.lit(0)).alias("first_word"))
