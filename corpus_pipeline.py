@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart.llm import contamination, exact, mixing, near, toxicity
-from snapmart.llm.queries import not_in_fold
+from snapmart.llm.queries import corpus_table, not_in_fold
 from snapmart.session import new_run_dir
-from snapmart.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity network, fitted to the labelled ones, does not reject."""
-    network = toxicity.learn(docs, spark.read.parquet(table_path(sf_dir, "labels")), not_in_fold(4, 2))
+    network = toxicity.learn(docs, corpus_table(spark, sf_dir, "labels"), not_in_fold(4, 2))
     return toxicity.drop_toxic(docs, network)
 
 
@@ -34,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without noticeable passages of the benchmark."""
-    return contamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return contamination.drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made of the documents in ``sf_dir``."""
     folder = new_run_dir(spark, "corpus")
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = corpus_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
