@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import contamination, exact, licences, mixing, near, pages, scoring, toxicity, urls
+from snapmart.llm import contamination, exact, licences, mixing, near, pages, scoring, substrings, toxicity, urls
 from snapmart.sources.tables import table_path
 
 # Hosts and paths that the crawl may use: the longest rule that fits decides.
@@ -82,3 +82,9 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size("found").cast("long").alias("n_found"),
                         F.array_join(F.array_sort(F.array_distinct("found.licence")), ",").alias("licences"),
                         F.get("found.coverage", F.lit(0)).alias("coverage"), F.get("found.first", F.lit(0)).alias("first_word"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document earlier ones already have, and a digest of the rest."""
+    cut = substrings.cut_repeated_passages(corpus_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
