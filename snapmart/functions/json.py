@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Integer text: optional sign and digits only.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# ISO-8601 date, with an optional time and zone.
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+# Seconds of the first and last instant of the years 1 to 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def _col(c: str | Column) -> Column:
@@ -22,8 +26,16 @@ def _col(c: str | Column) -> Column:
 
 
 def parse(text: str | Column) -> Column:
-    """VARIANT of a JSON text; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of a JSON text; NULL when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value, whatever follows. A text that holds
+    more than one value, or more than a value, breaks an array or an object
+    that it is put into.
+    """
+    t = _col(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"x":'), t, F.lit("}")))
+    return F.when(held.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def field(v: Column, key: str) -> Column:
@@ -107,9 +119,11 @@ def as_integer(v: Column) -> Column:
 
 def as_iso_timestamp(v: Column) -> Column:
     """UTC instant from ISO-8601 text ('Z' or an offset); NULL otherwise."""
-    return F.when(scalar_kind(v) == "string", F.trim(_text(v)).try_cast("timestamp"))
+    t = F.trim(_text(v))
+    return F.when((scalar_kind(v) == "string") & t.rlike(ISO_TEXT), t.try_cast("timestamp"))
 
 
 def as_epoch_timestamp(v: Column) -> Column:
-    """UTC instant from integer epoch seconds given as a number or text."""
-    return F.timestamp_seconds(as_integer(v))
+    """UTC instant from integer epoch seconds given as a number or text; NULL outside the years 1 to 9999."""
+    seconds = as_integer(v)
+    return F.when(seconds.between(*EPOCH_RANGE), F.timestamp_seconds(seconds))

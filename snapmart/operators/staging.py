@@ -33,7 +33,8 @@ def high_water_filter(prices: DataFrame, mark, ts_col: str = "fetch_timestamp")
     m = mark if not isinstance(mark, (str,)) else F.lit(mark).cast("timestamp")
     if not hasattr(m, "alias"):
         m = F.lit(m)
-    return prices.where(m.isNull() | (F.col(ts_col) > m))
+    # A bare comparison reaches the scan as a pushed filter.
+    return prices.where(F.col(ts_col) > F.coalesce(m.cast("timestamp"), F.lit("0001-01-01 00:00:00").cast("timestamp")))
 
 
 def score_range_check(sentiment: DataFrame, low: int = 0, high: int = 100) -> DataFrame:

@@ -115,7 +115,7 @@ def merge_price_fact(store: TableStore, batch_fact: DataFrame) -> None:
     A key in both the stored fact and the batch takes the batch row. Rows of
     untouched dates are never read or written. Replaying a batch is a no-op.
     """
-    target = store.read(PRICE_FACT)
+    target = store.read(PRICE_FACT, _stored_schema(PRICE_FACT))
     batch = _dated(batch_fact)
     if target is None:
         store.publish(PRICE_FACT, batch, [DATE_PARTITION])
@@ -147,7 +147,7 @@ def incremental_run(
     """One incremental refresh of a stored star from cleaned staging rows.
 
     Dimensions are rebuilt. Each fact takes the rows after its feed's committed
-    mark plus earlier rows whose key it lacks, merges them by key, and only then
+    mark plus earlier rows that are missing from it or have changed, merges them by key, and only then
     advances the mark. The four tables are refreshed as concurrent jobs.
 
     ``loaded`` (feed, fetch_timestamp) lists the fetches appended to staging
@@ -171,7 +171,7 @@ def incremental_run(
 def _refresh_price_fact(store: TableStore, prices: DataFrame, loaded: DataFrame | None = None) -> None:
     priced = prices.where(F.col("coin_id").isNotNull())
     mark = store.mark("prices")
-    target = store.read(PRICE_FACT)
+    target = store.read(PRICE_FACT, _stored_schema(PRICE_FACT))
     if mark is None:
         batch_rows = priced
     else:
@@ -184,11 +184,15 @@ def _refresh_price_fact(store: TableStore, prices: DataFrame, loaded: DataFrame
             fetches = loaded.where(F.col("feed") == "prices").select("fetch_timestamp").distinct()
             batch_rows = newer.unionByName(older.join(fetches, "fetch_timestamp", "left_semi"))
         else:
-            older = older.withColumn("_sid", K.snapshot_id("coin_id", "fetch_timestamp"))
-            lacking = older.join(
-                target.select(F.col("snapshot_id").alias("_sid")), "_sid", "left_anti"
-            ).drop("_sid")
-            batch_rows = newer.unionByName(lacking)
+            # Rows of one key share its fetch time, so earlier rows form complete
+            # keys too: those whose fact row is missing or has changed are merged.
+            fact = marts.fact_price_snapshots(older)
+            state = F.xxhash64(*fact.columns)
+            stored = target.select(F.col("snapshot_id").alias("_sid"), state.alias("_state"))
+            changed = fact.join(stored, (F.col("snapshot_id") == F.col("_sid")) & (state == F.col("_state")), "left_anti")
+            merge_price_fact(store, gate_required(marts.fact_price_snapshots(newer).unionByName(changed), S.FACT_PRICE_SNAPSHOTS))
+            store.advance_mark("prices", _max_ts(priced))
+            return
     merge_price_fact(store, gate_required(marts.fact_price_snapshots(batch_rows), S.FACT_PRICE_SNAPSHOTS))
     store.advance_mark("prices", _max_ts(priced))
 
@@ -202,7 +206,7 @@ def _refresh_sentiment_fact(store: TableStore, sentiment: DataFrame, loaded: Dat
     reading, so merging all earlier rows when no load log bounds them is cheap.
     """
     s_mark = store.mark("sentiment")
-    s_target = store.read(SENT_FACT)
+    s_target = store.read(SENT_FACT, _stored_schema(SENT_FACT))
     if s_mark is None:
         s_rows = sentiment
     else:
@@ -255,7 +259,7 @@ def incremental_upsert(
     start = F.lit(cutoff).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
     store.publish(PRICE_FACT, _dated(marts.fact_price_snapshots(rows_before(prices, cutoff))), [DATE_PARTITION])
     merge_price_fact(store, marts.fact_price_snapshots(prices.where(F.col("fetch_timestamp") >= start)))
-    return store.read(PRICE_FACT).drop(DATE_PARTITION)
+    return store.read(PRICE_FACT, _stored_schema(PRICE_FACT)).drop(DATE_PARTITION)
 
 
 def fact_sentiment_upsert(
@@ -269,9 +273,9 @@ def fact_sentiment_upsert(
     start = F.lit(cutoff).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
     store.publish(SENT_FACT, marts.fact_sentiment(rows_before(sentiment, cutoff)))
     batch = marts.fact_sentiment(sentiment.where(F.col("fetch_timestamp") >= start))
-    merged = upsert_sentiment(store.read(SENT_FACT), batch).checkpoint(eager=True)
+    merged = upsert_sentiment(store.read(SENT_FACT, _stored_schema(SENT_FACT)), batch).checkpoint(eager=True)
     store.publish(SENT_FACT, merged)
-    return store.read(SENT_FACT)
+    return store.read(SENT_FACT, _stored_schema(SENT_FACT))
 
 
 def daily_backfill_replay(spark: SparkSession, staging_root: str, warehouse_root: str, as_of=None) -> DataFrame:
@@ -421,7 +425,7 @@ def init_staging(spark: SparkSession, staging_root: str) -> None:
 
 def landing_to_staging_load(
     spark: SparkSession, objects: DataFrame, staging_root: str, quarantine_root: str,
-    appended_root: str | None = None, base_roots: tuple[str, ...] | list[str] = (),
+    base_roots: tuple[str, ...] | list[str] = (),
     load_log: str | None = None,
 ) -> DataFrame:
     """Load landed objects into the raw staging tables, each file once.
@@ -430,10 +434,9 @@ def landing_to_staging_load(
     read-only staging. Files already loaded (their envelope fetch time is in
     the feed's staging table, base or appended) are skipped, so a rerun or a
     restart appends nothing twice. Broken files are written with their reason
-    to ``quarantine_root``; the appended price rows are also logged under
-    ``appended_root`` when given. When ``load_log`` is given, each loaded
+    to ``quarantine_root``. When ``load_log`` is given, each loaded
     file's (feed, fetch_timestamp, file_path, loaded_at) is appended there
-    after its rows, for refreshes to find late fetches without scanning
+    before its rows, for refreshes to find late fetches without scanning
     history. Returns (file_path, feed, status, rows).
     """
     session.configure(spark)
@@ -448,25 +451,22 @@ def landing_to_staging_load(
     prices = landing.flatten_prices(loaded).select(*landing.STAGING_PRICE_COLUMNS)
     sentiment = landing.flatten_sentiment(loaded).select(*landing.STAGING_SENTIMENT_COLUMNS)
 
-    def append_prices() -> None:
-        prices.write.mode("append").parquet(tables.table_path(staging_root, "stg_prices_raw"))
-        if appended_root:
-            prices.write.mode("append").parquet(appended_root)
-
-    # Three independent appends to different folders, run as concurrent jobs;
-    # the load log is written only after all rows are in.
+    # The log comes before the rows: after a stop in between, the rows are
+    # loaded and logged again, while a row without a log entry would never reach
+    # the refreshes.
+    if load_log:
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        loaded.select("feed", "fetch_timestamp", "file_path", F.lit(now).alias("loaded_at")).write.mode(
+            "append"
+        ).parquet(load_log)
+    # Three independent appends to different folders, run as concurrent jobs.
     in_parallel(
         lambda: assessed.where(F.col("status") == "quarantined")
         .select("file_path", "feed", "reason", "fetch_timestamp")
         .write.mode("append").parquet(quarantine_root),
-        append_prices,
+        lambda: prices.write.mode("append").parquet(tables.table_path(staging_root, "stg_prices_raw")),
         lambda: sentiment.write.mode("append").parquet(tables.table_path(staging_root, "stg_sentiment_raw")),
     )
-    if load_log:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        loaded.select("feed", "fetch_timestamp", "file_path", F.lit(now).alias("loaded_at")).write.mode(
-            "append"
-        ).parquet(load_log)
     return landing.load_status(assessed, others)
 
 

@@ -55,10 +55,14 @@ def snapshot_star_join(spark: SparkSession, root: str) -> DataFrame:
     return marts.snapshot_star_join(s.fact_price_snapshots, s.dim_coin, s.dim_timestamp)
 
 
-def high_water_filter(spark: SparkSession, root: str, mark=None, mark_before: str = "2024-01-20 00:00:00") -> DataFrame:
-    """Cleaned price rows past a mark; by default the newest fetch before ``mark_before``."""
+# Default of a mark that may itself be NULL.
+NEWEST_BEFORE = object()
+
+
+def high_water_filter(spark: SparkSession, root: str, mark=NEWEST_BEFORE, mark_before: str = "2024-01-20 00:00:00") -> DataFrame:
+    """Cleaned price rows past a mark; by default the newest fetch before ``mark_before``. None keeps all rows."""
     s = _star(spark, root)
-    if mark is None:
+    if mark is NEWEST_BEFORE:
         from pyspark.sql import functions as F
 
         mark = (

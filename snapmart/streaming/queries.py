@@ -44,32 +44,32 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def landing_stream_load(objects: DataFrame, staging_root: str, quarantine_root: str, appended_root: str,
-                        checkpoint: str, trigger_once: bool = True, base_roots=()) -> StreamingQuery:
+def landing_stream_load(objects: DataFrame, staging_root: str, quarantine_root: str, checkpoint: str,
+                        trigger_once: bool = True, base_roots=()) -> StreamingQuery:
     """Load landed objects into raw staging as they arrive, each file once.
 
     Each micro-batch goes through the batch loader, whose already-loaded check
     (by envelope fetch time, over ``base_roots`` and ``staging_root``) makes a
-    replayed micro-batch append nothing. The price rows a batch appends are
-    also logged under ``appended_root``.
+    replayed micro-batch append nothing.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         jobs.landing_to_staging_load(
-            batch.sparkSession, batch, staging_root, quarantine_root, appended_root, base_roots=base_roots
+            batch.sparkSession, batch, staging_root, quarantine_root, base_roots=base_roots
         )
 
     return _start(objects, checkpoint, load, trigger_once)
 
 
-def stream_dedup(prices: DataFrame, sink: str, checkpoint: str, delay: str = "7 days",
-                 trigger_once: bool = True) -> StreamingQuery:
-    """Drop re-delivered price rows, keyed by coin and fetch time, within a watermark delay.
+def stream_dedup(prices: DataFrame, sink: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Drop re-delivered price rows, keyed by coin and fetch time, however late they arrive.
 
-    State is bounded by the delay. Rows arriving later than the delay behind
-    the newest fetch time are dropped by the watermark, so choose the delay
-    above the feed's worst re-delivery lag. The file sink is exactly-once.
+    A row is dropped only when its key has been kept before, so the state holds
+    every key seen (a coin id and a time each) and no watermark cuts it. Rows
+    without a coin id have no key and are all kept. The file sink is
+    exactly-once.
     """
-    deduped = prices.withWatermark("fetch_timestamp", delay).dropDuplicatesWithinWatermark(["coin_id", "fetch_timestamp"])
+    keyed = prices.where(F.col("coin_id").isNotNull()).dropDuplicates(["coin_id", "fetch_timestamp"])
+    deduped = keyed.unionByName(prices.where(F.col("coin_id").isNull()))
     writer = deduped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -44,15 +44,19 @@ def test_forecast_beats_the_majority_class_out_of_sample(spark, sf001):
 def test_stream_dedup_keeps_one_row_per_key(spark, sf0001, scratch):
     raw = tables.raw_prices(spark, sf0001)
     src = f"{scratch}/src"
-    raw.write.parquet(tables.table_path(src, "stg_prices_raw"))
-    q = queries.stream_dedup(stream_table(spark, src, "stg_prices_raw"), f"{scratch}/sink", f"{scratch}/ck", "3650 days")
+    late = F.col("fetch_timestamp") < "2024-01-20"  # arrive after all newer rows
+    raw.where(~late).write.parquet(tables.table_path(src, "stg_prices_raw"))
+    q = queries.stream_dedup(stream_table(spark, src, "stg_prices_raw"), f"{scratch}/sink", f"{scratch}/ck")
     q.awaitTermination()
-    raw.limit(100).write.mode("append").parquet(tables.table_path(src, "stg_prices_raw"))
-    q = queries.stream_dedup(stream_table(spark, src, "stg_prices_raw"), f"{scratch}/sink", f"{scratch}/ck", "3650 days")
+    keyless = raw.limit(3).withColumn("coin_id", F.lit(None).cast("string"))
+    raw.where(late).union(raw.limit(100)).union(keyless).union(keyless).write.mode("append").parquet(tables.table_path(src, "stg_prices_raw"))
+    q = queries.stream_dedup(stream_table(spark, src, "stg_prices_raw"), f"{scratch}/sink", f"{scratch}/ck")
     q.awaitTermination()
     out = spark.read.parquet(f"{scratch}/sink")
     keys = ["coin_id", "fetch_timestamp"]
-    assert out.count() == out.select(*keys).distinct().count() == raw.select(*keys).distinct().count()
+    known = F.col("coin_id").isNotNull()
+    assert out.where(known).count() == out.where(known).select(*keys).distinct().count() == raw.where(known).select(*keys).distinct().count()
+    assert out.where(~known).count() == 6 + raw.where(~known).count() + raw.limit(100).where(~known).count()
 
 
 def test_hourly_refresh_twice_ends_the_same(spark, sf0001, scratch):

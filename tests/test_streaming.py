@@ -97,20 +97,20 @@ def test_stream_latest_and_hourly_counts(spark, sf0001, scratch, pieces):
 
 def test_landing_stream_equals_batch_load(spark, sf0001, scratch):
     objects = tables.read_input(spark, sf0001, "landing_files")
-    jobs.landing_to_staging_load(spark, objects, f"{scratch}/batch", f"{scratch}/bq", f"{scratch}/bappended",
+    jobs.landing_to_staging_load(spark, objects, f"{scratch}/batch", f"{scratch}/bq",
                                  base_roots=[sf0001])
     half = F.hash("file_path") % 2 == 0
     objects.where(half).write.parquet(f"{scratch}/objs/landing_files.parquet")
     q = queries.landing_stream_load(stream_table(spark, f"{scratch}/objs", "landing_files"), f"{scratch}/stream",
-                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck",
+                                    f"{scratch}/sq", f"{scratch}/ck",
                                     base_roots=[sf0001])
     q.awaitTermination()
     objects.where(~half).write.mode("append").parquet(f"{scratch}/objs/landing_files.parquet")
     q = queries.landing_stream_load(stream_table(spark, f"{scratch}/objs", "landing_files"), f"{scratch}/stream",
-                                    f"{scratch}/sq", f"{scratch}/sappended", f"{scratch}/ck",
+                                    f"{scratch}/sq", f"{scratch}/ck",
                                     base_roots=[sf0001])
     q.awaitTermination()
-    assert _rows(spark.read.parquet(f"{scratch}/sappended")) == _rows(spark.read.parquet(f"{scratch}/bappended"))
+    assert _rows(tables.raw_prices(spark, f"{scratch}/stream")) == _rows(tables.raw_prices(spark, f"{scratch}/batch"))
 
 
 def test_landing_folder_stream_loads_each_file_once(spark, sf0001, scratch):
@@ -123,7 +123,7 @@ def test_landing_folder_stream_loads_each_file_once(spark, sf0001, scratch):
     want = landing.price_flatten(batch).drop("file_path", "position")
     for _ in range(2):  # a restart finds nothing new
         q = queries.landing_stream_load(stream_landing_folder(spark, f"{scratch}/land"), f"{scratch}/stg",
-                                        f"{scratch}/q", f"{scratch}/appended", f"{scratch}/ck")
+                                        f"{scratch}/q", f"{scratch}/ck")
         q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/appended")
+    got = tables.raw_prices(spark, f"{scratch}/stg")
     assert _rows(got) == _rows(want.select(*got.columns))
