@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 from zlib import crc32
 
 import numpy as np
@@ -54,10 +55,12 @@ class WordClasses(dict):
         return value
 
 
-class Model(NamedTuple):
+@dataclass
+class Model:
     """What every task needs to score texts."""
 
     words: list[bytes]  # most frequent first
+    classes: np.ndarray  # of these words and of the end
     counts: np.ndarray  # of these words
     ends: int  # training texts
     distinct: int
@@ -68,6 +71,11 @@ class Model(NamedTuple):
     bias: np.ndarray
     log_totals: np.ndarray
 
+    @cached_property
+    def rows(self) -> "Tokens":
+        """Row number of each word; built once in each worker, which keeps the model between its tasks."""
+        return Tokens([*self.words, END])
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter[bytes] = Counter()
@@ -168,11 +176,12 @@ def learn(docs: DataFrame, text_col: str = "text") -> tuple[Model, DataFrame]:
     model = _fitted(texts, own, shares)
     share_log = np.log10(in_class + 0.5 * (distinct + 1))
     share_log[:OWN_CLASS] = share_log[END_CLASS] = 0
-    return Model(words, sent, int(in_class[END_CLASS]), int(distinct.sum()), int(in_class.sum()), share_log, model.blended(), model.p["next"], model.p["bias"],
+    classes = WordClasses(own)
+    return Model(words, np.fromiter((classes[w] for w in [*words, END]), np.int64, len(words) + 1), sent, int(in_class[END_CLASS]), int(distinct.sum()), int(in_class.sum()), share_log, model.blended(), model.p["next"], model.p["bias"],
                  model.log_totals()), counts.where(F.col("n") < least)
 
 
-class _Tokens(dict):
+class Tokens(dict):
     """Row number of each word: the model's first, then those met in a batch."""
 
     def __init__(self, words: list[bytes]):
@@ -199,15 +208,15 @@ def _score(shared):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = shared.value
-        table, classes = _Tokens([*m.words, END]), WordClasses(m.words[:OWN_CLASS])
-        known_classes = np.fromiter((classes[w] for w in [*m.words, END]), np.int64, len(table))
+        table, classes = m.rows, WordClasses(m.words[:OWN_CLASS])
+        table.forget()
         known_logs = np.log10(np.append(m.counts, m.ends) + 0.5)
         for batch in batches:
             for part in by_bytes(batch, "text", BATCH_BYTES):
                 docs = [tokens_of(t) for t in part.column("text").to_pylist()]
                 sizes = np.fromiter(map(len, docs), np.int64, len(docs))
                 ids = np.fromiter((table[w] for d in docs for w in d), np.int64, int(sizes.sum()))
-                kind = np.append(known_classes, [classes[w] for w in table.met]).astype(np.int64)[ids]
+                kind = np.append(m.classes, [classes[w] for w in table.met]).astype(np.int64)[ids]
                 starts, document = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(docs)), sizes)
                 first = np.roll(kind, 2)
                 second = np.roll(kind, 1)
