@@ -24,10 +24,11 @@ from snapmart.llm.batches import by_bytes
 from snapmart.llm.shingles import mixed
 from snapmart.llm.suffixes import suffix_array
 from snapmart.llm.text import as_bytes
+from snapmart.session import new_run_dir
 
 LENGTH, ANCHOR = 50, 24
 PLACE_BITS = 24
-SLOT_BITS, PARTS = 27, 64  # size of the bit tables, and the pieces they are made in
+SLOT_BITS, PARTS = 28, 64  # size of the bit tables, and the pieces they are made in
 SORT_BYTES = 300_000  # contexts sorted together
 HOT_CONTEXTS = 2_000  # an anchor with more differing contexts is compared by grouping its windows instead
 BUCKET_CONTEXTS = 5_000  # contexts that one call compares, on average
@@ -179,10 +180,17 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(a, pa.int64()), pa.array(c, pa.int64()), pa.array(r, kind)], ["anchor", "context", "runs"])
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder in columns, where contexts take a fraction of a checkpoint's room."""
+    path = new_run_dir(rows.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _differing_runs(known: DataFrame) -> DataFrame:
     """Covered runs of contexts (anchor, context, least, bytes) that share an anchor with others."""
     several = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"), F.min("least").alias("first_id")).where("contexts > 1")
-    met = known.join(several, "anchor").checkpoint()
+    met = _written(known.join(several, "anchor"))
     buckets = met.count() // BUCKET_CONTEXTS + 1
     few = met.where(F.col("contexts") <= HOT_CONTEXTS).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
     sorted_ = few.select("bucket", "anchor", "context", "least", "bytes").groupBy("bucket").applyInArrow(_compare, RUNS)
@@ -235,7 +243,8 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = tuple(b"".join(bytes(tables[p][k]) if p in tables else empty for p in range(PARTS)) for k in (1, 2))
     shared = docs.sparkSession.sparkContext.broadcast(joined)
     ordered = texts.select(F.coalesce(F.col("id").cast("long"), F.lit(LAST)).alias("id"), "place", "text")
-    found = ordered.mapInArrow(_repeated(shared), "id long, place long, anchor long, context long, first int, size int, bytes binary").checkpoint()
+    found = ordered.mapInArrow(_repeated(shared), "id long, place long, anchor long, context long, first int, size int, bytes binary")
+    found = _written(found)
     known = found.groupBy("anchor", "context").agg(F.min("id").alias("least"), F.min("bytes").alias("bytes"))
     runs = _differing_runs(known.where("bytes IS NOT NULL"))
     whole = F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("end")))
