@@ -21,8 +21,8 @@ from snapmart.llm.gru import Adam, Recurrent
 from snapmart.llm.text import as_bytes, words_of
 
 WINDOW, STRIDE = 48, 32
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3500  # labelled documents that the network learns from, at most
-SAMPLE_CHARS = 12_000  # longer documents are scored, but not learned from
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2500  # labelled documents that the network learns from, at most
+SAMPLE_CHARS = 8_000  # longer documents are scored, but not learned from
 VOCABULARY, TURNS, STEPS, BATCH, RATE = 20_000, 5, 40, 64, 0.01  # STEPS batches between two looks for the worst windows
 THRESHOLD = 0.3
 TABLE_WORDS = 300_000  # words whose inputs a task keeps at hand
