@@ -4,11 +4,14 @@
    hash, so equal windows have equal anchors wherever they stand. Neighbouring
    windows mostly share theirs: an anchor and the bytes of its windows are one
    context.
-2. Bit tables of fixed size tell which anchors several documents may have, and
-   which of those have differing contexts. False alarms only cost time.
-3. An equal context in an earlier document covers a context whole. Differing
-   contexts of an anchor are compared window by window in a suffix array.
-4. The covered bytes are cut from each document.
+2. A bit table of fixed size tells which anchors may occur again. False alarms
+   only cost time.
+3. Contexts that may and follow each other form passages. Where an earlier
+   document has the same passage, it is covered whole.
+4. Distinct passages, each with its earliest document, are searched in the same
+   way for the contexts they share. Contexts that differ around one anchor are
+   compared window by window in a suffix array.
+5. The covered bytes are cut from each document.
 """
 
 from __future__ import annotations
@@ -21,21 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapmart.llm.batches import by_bytes
-from snapmart.llm.shingles import mixed
+from snapmart.llm.shingles import MULTIPLIERS, mixed
 from snapmart.llm.suffixes import suffix_array
 from snapmart.llm.text import as_bytes
 from snapmart.session import new_run_dir
 
-LENGTH, ANCHOR = 50, 24
+LENGTH, ANCHOR, WORD = 50, 24, 8
 PLACE_BITS = 24
-SLOT_BITS, PARTS = 28, 64  # size of the bit tables, and the pieces they are made in
-SORT_BYTES = 300_000  # contexts sorted together
+SLOT_BITS, PARTS = 28, 64  # size of the bit table, and the pieces it is made in
+PASSAGE_CONTEXTS = 16  # a passage ends at one anchor in so many, the same ones in every document
+SORT_BYTES = 300_000  # contexts compared together
 HOT_CONTEXTS = 2_000  # an anchor with more differing contexts is compared by grouping its windows instead
 BUCKET_CONTEXTS = 5_000  # contexts that one call compares, on average
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 500_000  # keeps the arrays of a batch in the processor's cache
 LAST = (1 << 63) - 1  # stands for a missing id, which is after all others
-BASE = np.uint64(0xB5297A4D3F84D5B5)
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,86 +48,120 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
+def _words(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on as one number, its halves folded together."""
+    words = np.ndarray(len(data) - WORD + 1, np.uint64, data, strides=(1,)).copy()
+    return words ^ (words >> np.uint64(32))
+
+
+def _hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from each place on."""
+    count = len(words) + WORD - size
+    total = np.zeros(count, np.uint64)
+    for at, by in zip([*range(0, size - WORD, WORD), size - WORD], MULTIPLIERS):
+        total += words[at : at + count] * by
+    return mixed(total)
+
+
+def _runs(inside: np.ndarray, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each run of places ``inside``; ``joined`` tells which places go on to the next."""
+    on = inside[:-1] & inside[1:] & joined
+    return np.flatnonzero(inside & ~np.append(False, on)), np.flatnonzero(inside & ~np.append(on, False))
+
+
+def _whole_windows(sizes: np.ndarray) -> np.ndarray:
+    """For each byte of texts joined: whether the window from there on lies in one text."""
+    whole = np.maximum(sizes - LENGTH + 1, 0)
+    return np.repeat(np.tile([True, False], len(sizes)), np.stack([whole, sizes - whole], axis=1).ravel())
+
+
 def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Of all contexts in order: document, first byte in all texts joined, end, anchor hash and context hash."""
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    data, none = np.frombuffer(b"".join(texts), np.uint8), np.zeros(0, np.int64)
+    """Of all contexts in order: document, first byte in all texts joined, end, anchor hash and the anchor's first byte."""
+    sizes, data = np.fromiter(map(len, texts), np.int64, len(texts)), b"".join(texts)
     if len(data) < LENGTH:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
-    powers = np.cumprod(np.append(np.uint64(1), np.full(len(data), BASE)))
-    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[:-1]))
-    back = np.cumprod(np.append(np.uint64(1), np.full(len(data), INVERSE)))
-    hashed = lambda first, end: mixed((sums[end] - sums[first]) * back[first] + (end - first).astype(np.uint64))
-    places = np.arange(len(data) - ANCHOR + 1)
+        none = np.zeros(0, np.int64)
+        return none, none, none, none.astype(np.uint64), none
+    hashes = _hashes(_words(data), ANCHOR)
     low = np.uint64((1 << PLACE_BITS) - 1)
     # The smallest hash of a window, the first of equal ones; its low bits hold the place.
-    chosen = _least((hashed(places, places + ANCHOR) & ~low) | (places.astype(np.uint64) & low), LENGTH - ANCHOR + 1)
-    window = np.arange(len(chosen))
-    anchor = window + ((chosen & low).astype(np.int64) - window) % (1 << PLACE_BITS)
-    ends = np.cumsum(sizes)
-    document = np.searchsorted(ends, window, "right")
-    inside = window + LENGTH <= ends[document]
-    window, anchor, document = window[inside], anchor[inside], document[inside]
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (document[1:] != document[:-1])) if len(window) else np.zeros(0, bool)
-    at = np.flatnonzero(new)
-    first, end = window[at], window[np.append(at[1:], len(window)) - 1] + LENGTH if len(at) else none
-    anchor, document = anchor[at], document[at]
-    # The anchor's own place in the context belongs to the context's identity.
-    return document, first, end, hashed(anchor, anchor + ANCHOR), hashed(first, end) + (anchor - first).astype(np.uint64)
+    chosen = _least((hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low), LENGTH - ANCHOR + 1)
+    first, last = _runs(_whole_windows(sizes)[: len(chosen)], chosen[1:] == chosen[:-1])
+    anchor = first + ((chosen[first] & low).astype(np.int64) - first) % (1 << PLACE_BITS)
+    return np.searchsorted(np.cumsum(sizes), first, "right"), first, last + LENGTH, hashes[anchor], anchor
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each context as its anchor's place in the tables and half of its own hash, packed by part of the tables."""
+    """The places of all anchors in the bit table, packed by part of the table."""
+    width = (1 << SLOT_BITS) // PARTS
     for batch in batches:
         for part in by_bytes(batch, "text", BATCH_BYTES):
-            _, _, _, anchor, context = contexts([as_bytes(t) for t in part.column("text").to_pylist()])
-            rows = np.sort((anchor >> np.uint64(64 - SLOT_BITS) << np.uint64(32)) | (context >> np.uint64(32)))
-            cuts = np.searchsorted(rows, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64((1 << SLOT_BITS + 32) // PARTS))
+            slots = np.sort(contexts([as_bytes(t) for t in part.column("text").to_pylist()])[3] >> np.uint64(64 - SLOT_BITS))
+            cuts = np.searchsorted(slots, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64(width))
+            slots = (slots % np.uint64(width)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(
-                [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "rows"])
+                [slots[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], ["part", "slots"])
 
 
-def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each part: which anchors occur again, and which with differing contexts."""
-    width = (1 << SLOT_BITS) // PARTS
-    parts: dict[int, tuple[np.ndarray, ...]] = {}
+def _table_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part of the bit table: which anchors occur again."""
+    parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
-        for part, packed in zip(batch.column("part").to_pylist(), batch.column("rows")):
-            if part not in parts:
-                parts[part] = np.zeros(width, np.uint8), np.full(width, (1 << 32) - 1, np.uint32), np.zeros(width, np.uint32)
-            times, low, high = parts[part]
-            rows = np.frombuffer(packed.as_buffer(), np.uint64)
-            if len(rows):
-                slot, half = (rows >> np.uint64(32)).astype(np.int64) - part * width, rows.astype(np.uint32)
-                at = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
-                slot = slot[at]  # rows are sorted, so each slot's smallest comes first
-                times[slot] = np.minimum(2, times[slot] + np.minimum(2, np.diff(np.append(at, len(rows)))))
-                low[slot] = np.minimum(low[slot], half[at])
-                high[slot] = np.maximum(high[slot], half[np.append(at[1:], len(half)) - 1])
-    packed = [(part, np.packbits(times > 1).tobytes(), np.packbits((times > 1) & (low != high)).tobytes()) for part, (times, low, high) in parts.items()]
-    for part, again, differing in packed:
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([again], pa.binary()), pa.array([differing], pa.binary())],
-                                         ["part", "again", "differing"])
-
-
-def _repeated(tables):
-    """Contexts whose anchor may occur in another document; with their bytes where contexts may differ."""
+        for part, packed in zip(batch.column("part").to_pylist(), batch.column("slots")):
+            once, again = parts.setdefault(part, tuple(np.zeros((2, (1 << SLOT_BITS) // PARTS), bool)))
+            slots = np.frombuffer(packed.as_buffer(), np.uint32)
+            again[slots[once[slots]]] = True
+            again[slots[1:][slots[1:] == slots[:-1]]] = True  # sorted, so equal ones are neighbours
+            once[slots] = True
+    for part, (_, again) in parts.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(again).tobytes()], pa.binary())], ["part", "again"])
+
+
+def _repeated_anchors(texts: DataFrame):
+    """Function telling which anchor hashes may occur more than once in all texts."""
+    parts = texts.select("text").mapInArrow(_slots, "part int, slots binary").repartition(PARTS, "part") \
+        .mapInArrow(_table_parts, "part int, again binary").collect()
+    table, empty = {r.part: bytes(r.again) for r in parts}, bytes((1 << SLOT_BITS) // PARTS // 8)
+    shared = texts.sparkSession.sparkContext.broadcast(b"".join(table.get(p, empty) for p in range(PARTS)))
+
+    def again(anchor: np.ndarray) -> np.ndarray:
+        slot = (anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        return (np.frombuffer(shared.value, np.uint8)[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
+
+    return again
+
+
+def _found(part: pa.RecordBatch, texts: list[bytes], document: np.ndarray, first: np.ndarray, end: np.ndarray) -> dict[str, pa.Array]:
+    """Columns of pieces of the texts: id and place of the document, first byte in it, and bytes."""
+    data, starts, of = b"".join(texts), np.cumsum([0, *map(len, texts)])[:-1], pa.array(document)
+    return {"id": part.column("id").take(of), "place": part.column("place").take(of), "first": pa.array((first - starts[document]).astype(np.int32)),
+            "bytes": pa.array([data[a:b] for a, b in zip(first.tolist(), end.tolist())], pa.binary())}
+
+
+def _passages(again):
+    """Runs of contexts whose anchors may occur again."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in by_bytes(batch, "text", BATCH_BYTES):
+                texts = [as_bytes(t) for t in part.column("text").to_pylist()]
+                document, first, end, anchor, _ = contexts(texts)
+                goes_on = (document[1:] == document[:-1]) & (anchor[1:] % np.uint64(PASSAGE_CONTEXTS) != 0)
+                a, b = _runs(again(anchor), goes_on) if len(anchor) else (document, document)
+                yield pa.RecordBatch.from_pydict(_found(part, texts, document[a], first[a], end[b]))
+
+    return find
+
+
+def _contexts(again):
+    """Contexts whose anchors may occur again."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        again, differing = (np.frombuffer(t, np.uint8) for t in tables.value)
-        is_set = lambda bits, slot: (bits[slot >> 3] >> (7 - (slot & 7)) & 1).astype(bool)
         for batch in batches:
             for part in by_bytes(batch, "text", BATCH_BYTES):
                 texts = [as_bytes(t) for t in part.column("text").to_pylist()]
-                document, first, end, anchor, context = contexts(texts)
-                slot = (anchor >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                keep = np.flatnonzero(is_set(again, slot))
-                document, first, end, anchor, context, slot = (x[keep] for x in (document, first, end, anchor, context, slot))
-                data, starts = b"".join(texts), np.cumsum([0, *map(len, texts)])[:-1]
-                shown = [data[a:b] if d else None for a, b, d in zip(first.tolist(), end.tolist(), is_set(differing, slot).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(document)), part.column("place").take(pa.array(document)), pa.array(anchor.view(np.int64)),
-                     pa.array(context.view(np.int64)), pa.array((first - starts[document]).astype(np.int32)), pa.array((end - first).astype(np.int32)),
-                     pa.array(shown, pa.binary())], ["id", "place", "anchor", "context", "first", "size", "bytes"])
+                document, first, end, anchor, at = contexts(texts)
+                keep = np.flatnonzero(again(anchor))
+                columns = _found(part, texts, document[keep], first[keep], end[keep])
+                yield pa.RecordBatch.from_pydict({**columns, "anchor": pa.array(anchor[keep].view(np.int64)),
+                                                  "lead": pa.array((at - first)[keep].astype(np.int32))})
 
     return find
 
@@ -148,6 +184,23 @@ def _sorted_windows(contexts_: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     return of, order - starts[of], number
 
 
+def _shared_pieces(contexts_: list[bytes], least: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Pieces of the contexts whose windows may occur in several documents, with their first byte and context."""
+    sizes, data = np.array([len(c) for c in contexts_]), b"".join(contexts_)
+    hashes = _hashes(_words(data), LENGTH)
+    inside = _whole_windows(sizes)[: len(hashes)]
+    places = np.flatnonzero(inside)
+    ids = np.repeat(least, sizes)[places]
+    order = np.lexsort((ids, hashes[places]))
+    hashes, ids = hashes[places][order], ids[order]
+    group = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    ends = np.append(group[1:], len(hashes))
+    inside[places[order]] = np.repeat(ids[group] != ids[ends - 1], ends - group)
+    first, last = _runs(inside, np.ones(len(inside) - 1, bool))
+    of = np.searchsorted(np.cumsum(sizes), first, "right")
+    return [data[a : b + LENGTH] for a, b in zip(first.tolist(), last.tolist())], first - (np.cumsum(sizes) - sizes)[of], of
+
+
 def _compare(table: pa.Table) -> pa.Table:
     """Runs of bytes of each context that an earlier document has in another context."""
     least, texts = np.array(table.column("least").to_pylist(), np.int64), table.column("bytes").to_pylist()
@@ -161,9 +214,11 @@ def _compare(table: pa.Table) -> pa.Table:
             size, end = size + len(texts[order[end]]), end + 1
         rows = np.array(order[at:end])
         at = end
-        of, first, number = _sorted_windows([texts[i] for i in rows])
+        piece, start, of = _shared_pieces([texts[i] for i in rows], least[rows])
         if not len(of):
             continue
+        within, first, number = _sorted_windows(piece)
+        of, first = of[within], first + start[within]
         lowest = np.full(number[-1] + 1, LAST)
         np.minimum.at(lowest, number, least[rows[of]])
         covered = lowest[number] < least[rows[of]]
@@ -188,20 +243,44 @@ def _written(rows: DataFrame) -> DataFrame:
 
 
 def _differing_runs(known: DataFrame) -> DataFrame:
-    """Covered runs of contexts (anchor, context, least, bytes) that share an anchor with others."""
-    several = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts"), F.min("least").alias("first_id")).where("contexts > 1")
-    met = _written(known.join(several, "anchor"))
-    buckets = met.count() // BUCKET_CONTEXTS + 1
-    few = met.where(F.col("contexts") <= HOT_CONTEXTS).withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
+    """Covered runs of distinct contexts (anchor, context, least, bytes) that share an anchor with others."""
+    hot_anchors = known.groupBy("anchor").agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") > HOT_CONTEXTS).select("anchor")
+    buckets = known.count() // BUCKET_CONTEXTS + 1
+    few = known.join(hot_anchors, "anchor", "left_anti").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
     sorted_ = few.select("bucket", "anchor", "context", "least", "bytes").groupBy("bucket").applyInArrow(_compare, RUNS)
-    windows = met.where(F.col("contexts") > HOT_CONTEXTS)         .select("anchor", "context", "least", F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("bytes") - LENGTH + 1),
-                                                                     lambda i: F.substring(F.col("bytes"), i, F.lit(LENGTH)))).alias("at", "window"))
+    each = F.transform(F.sequence(F.lit(1), F.octet_length("bytes") - LENGTH + 1), lambda i: F.substring(F.col("bytes"), i, F.lit(LENGTH)))
+    windows = known.join(hot_anchors, "anchor", "left_semi").select("anchor", "context", "least", F.posexplode(each).alias("at", "window"))
     lowest = windows.groupBy("anchor", "window").agg(F.min("least").alias("lowest"))
     hot = windows.join(lowest, ["anchor", "window"]).where("lowest < least").groupBy("anchor", "context").agg(
         F.collect_list(F.struct(F.col("at").cast("int").alias("first"), (F.col("at") + LENGTH).cast("int").alias("end"))).alias("runs"))
     return sorted_.union(hot)
 
 
+def _covered(found: DataFrame, key: list[str], known: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per place: ``spans`` of its pieces that an earlier document has, whole pieces or the given runs of them."""
+    whole = F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("end")))
+    pieces = found.select("id", "place", "first", F.octet_length("bytes").alias("size"), *key)
+    met = pieces.join(known.select("least", *key), key).join(runs, key, "left") \
+        .withColumn("run", F.explode(F.when(F.col("id") > F.col("least"), whole).otherwise(F.col("runs"))))
+    return met.groupBy("place").agg(F.collect_set(F.struct(
+        (F.col("first") + F.col("run.first")).alias("first"), (F.col("first") + F.col("run.end")).alias("end"))).alias("spans"))
+
+
+def _distinct(found: DataFrame, key: list[str]) -> DataFrame:
+    """Distinct pieces with the smallest id that has them."""
+    return _written(found.groupBy(*key).agg(F.min("id").alias("least"), F.min("bytes").alias("bytes")))
+
+
+def _shared_runs(passages: DataFrame) -> DataFrame:
+    """Per passage: runs of it that another passage has from an earlier document."""
+    texts = passages.select(F.col("least").alias("id"), F.col("passage").alias("place"), F.col("bytes").alias("text"))
+    found = texts.mapInArrow(_contexts(_repeated_anchors(texts)), "id long, place binary, first int, bytes binary, anchor long, lead int")
+    # The anchor's own place in the context belongs to the context's identity.
+    found, key = _written(found.withColumn("context", F.xxhash64("bytes", "lead")).drop("lead")), ["anchor", "context"]
+    known = _distinct(found, key)
+    return _covered(found, key, known, _differing_runs(known)).select(F.col("place").alias("passage"), F.col("spans").alias("runs"))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -238,20 +317,11 @@ def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str
     take nothing from each other. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("place"))
-    parts = texts.select("text").mapInArrow(_slots, "part int, rows binary").repartition(PARTS, "part")         .mapInArrow(_tables, "part int, again binary, differing binary").collect()
-    tables, empty = {r.part: r for r in parts}, bytes((1 << SLOT_BITS) // PARTS // 8)
-    joined = tuple(b"".join(bytes(tables[p][k]) if p in tables else empty for p in range(PARTS)) for k in (1, 2))
-    shared = docs.sparkSession.sparkContext.broadcast(joined)
     ordered = texts.select(F.coalesce(F.col("id").cast("long"), F.lit(LAST)).alias("id"), "place", "text")
-    found = ordered.mapInArrow(_repeated(shared), "id long, place long, anchor long, context long, first int, size int, bytes binary")
-    found = _written(found)
-    known = found.groupBy("anchor", "context").agg(F.min("id").alias("least"), F.min("bytes").alias("bytes"))
-    runs = _differing_runs(known.where("bytes IS NOT NULL"))
-    whole = F.array(F.struct(F.lit(0).alias("first"), F.col("size").alias("end")))
-    least = known.select("anchor", "context", "least")
-    covered = found.drop("bytes").join(least, ["anchor", "context"]).join(runs, ["anchor", "context"], "left")         .withColumn("run", F.explode(F.when(F.col("id") > F.col("least"), whole).otherwise(F.col("runs"))))
-    spans = covered.groupBy("place").agg(F.collect_set(F.struct(
-        (F.col("first") + F.col("run.first")).alias("first"), (F.col("first") + F.col("run.end")).alias("end"))).alias("spans"))
+    found = ordered.mapInArrow(_passages(_repeated_anchors(ordered)), "id long, place long, first int, bytes binary")
+    found, key = _written(found.withColumn("passage", F.unhex(F.md5("bytes")))), ["passage"]
+    known = _distinct(found, key)
+    spans = _covered(found, key, known, _shared_runs(known))
     id_type = texts.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n_bytes long, n_removed long, spans array<struct<first: long, end: long>>, kept binary"
     return texts.join(spans, "place", "left").select("id", "text", "spans").mapInArrow(_cut, schema).withColumnRenamed("id", id_col)

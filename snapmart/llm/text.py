@@ -26,8 +26,9 @@ def words_of(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
-def as_bytes(text: str | None) -> bytes:
-    return text.encode("utf-8", "surrogatepass") if text else b""
+def as_bytes(text: str | bytes | None) -> bytes:
+    """The UTF-8 bytes of a text; NULL has none, and bytes stay as they are."""
+    return text if isinstance(text, bytes) else text.encode("utf-8", "surrogatepass") if text else b""
 
 
 def repeat_rows(copies: str = "copies") -> Column:
