@@ -4,8 +4,8 @@
    hash, so equal windows have equal anchors wherever they stand. Neighbouring
    windows mostly share theirs: an anchor and the bytes of its windows are one
    context.
-2. A bit table of fixed size tells which anchors may occur again. False alarms
-   only cost time.
+2. A bit table of fixed size tells which anchors several texts may have. False
+   alarms only cost time.
 3. Contexts that may and follow each other form passages. Where an earlier
    document has the same passage, it is covered whole.
 4. Distinct passages, each with its earliest document, are searched in the same
@@ -87,15 +87,18 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     chosen = _least((hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low), LENGTH - ANCHOR + 1)
     first, last = _runs(_whole_windows(sizes)[: len(chosen)], chosen[1:] == chosen[:-1])
     anchor = first + ((chosen[first] & low).astype(np.int64) - first) % (1 << PLACE_BITS)
-    return np.searchsorted(np.cumsum(sizes), first, "right"), first, last + LENGTH, hashes[anchor], anchor
+    # Chosen hashes are small ones; mixing spreads them over all numbers again.
+    return np.searchsorted(np.cumsum(sizes), first, "right"), first, last + LENGTH, mixed(hashes[anchor]), anchor
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of all anchors in the bit table, packed by part of the table."""
+    """The places of each text's distinct anchors in the bit table, packed by part of the table."""
     width = (1 << SLOT_BITS) // PARTS
     for batch in batches:
         for part in by_bytes(batch, "text", BATCH_BYTES):
-            slots = np.sort(contexts([as_bytes(t) for t in part.column("text").to_pylist()])[3] >> np.uint64(64 - SLOT_BITS))
+            document, _, _, anchor, _ = contexts([as_bytes(t) for t in part.column("text").to_pylist()])
+            own = np.unique(document.astype(np.uint64) << np.uint64(SLOT_BITS) | anchor >> np.uint64(64 - SLOT_BITS))
+            slots = np.sort(own & np.uint64((1 << SLOT_BITS) - 1))
             cuts = np.searchsorted(slots, np.arange(PARTS + 1, dtype=np.uint64) * np.uint64(width))
             slots = (slots % np.uint64(width)).astype(np.uint32)
             yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(
@@ -103,7 +106,7 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each part of the bit table: which anchors occur again."""
+    """For each part of the bit table: which anchors occur in several texts."""
     parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for batch in batches:
         for part, packed in zip(batch.column("part").to_pylist(), batch.column("slots")):
@@ -117,7 +120,7 @@ def _table_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_anchors(texts: DataFrame):
-    """Function telling which anchor hashes may occur more than once in all texts."""
+    """Function telling which anchor hashes several texts may have."""
     parts = texts.select("text").mapInArrow(_slots, "part int, slots binary").repartition(PARTS, "part") \
         .mapInArrow(_table_parts, "part int, again binary").collect()
     table, empty = {r.part: bytes(r.again) for r in parts}, bytes((1 << SLOT_BITS) // PARTS // 8)
@@ -138,7 +141,7 @@ def _found(part: pa.RecordBatch, texts: list[bytes], document: np.ndarray, first
 
 
 def _passages(again):
-    """Runs of contexts whose anchors may occur again."""
+    """Runs of contexts whose anchors other texts may have."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text", BATCH_BYTES):
@@ -152,7 +155,7 @@ def _passages(again):
 
 
 def _contexts(again):
-    """Contexts whose anchors may occur again."""
+    """Contexts whose anchors other texts may have."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in by_bytes(batch, "text", BATCH_BYTES):
