@@ -37,6 +37,7 @@ SORT_BYTES = 300_000  # contexts compared together
 HOT_CONTEXTS = 2_000  # an anchor with more differing contexts is compared by grouping its windows instead
 BUCKET_CONTEXTS = 5_000  # contexts that one call compares, on average
 BATCH_BYTES = 500_000  # keeps the arrays of a batch in the processor's cache
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LAST = (1 << 63) - 1  # stands for a missing id, which is after all others
 
 
@@ -239,10 +240,15 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _written(rows: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder in columns, where contexts take a fraction of a checkpoint's room."""
-    path = new_run_dir(rows.sparkSession, "passages")
-    rows.write.option("compression", "zstd").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """The rows, written to the shared folder in columns; shuffle files of this step are not kept once it is done."""
+    spark, path = rows.sparkSession, new_run_dir(rows.sparkSession, "passages")
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _differing_runs(known: DataFrame) -> DataFrame:
@@ -265,8 +271,8 @@ def _covered(found: DataFrame, key: list[str], known: DataFrame, runs: DataFrame
     pieces = found.select("id", "place", "first", F.octet_length("bytes").alias("size"), *key)
     met = pieces.join(known.select("least", *key), key).join(runs, key, "left") \
         .withColumn("run", F.explode(F.when(F.col("id") > F.col("least"), whole).otherwise(F.col("runs"))))
-    return met.groupBy("place").agg(F.collect_set(F.struct(
-        (F.col("first") + F.col("run.first")).alias("first"), (F.col("first") + F.col("run.end")).alias("end"))).alias("spans"))
+    return _written(met.groupBy("place").agg(F.collect_set(F.struct(
+        (F.col("first") + F.col("run.first")).alias("first"), (F.col("first") + F.col("run.end")).alias("end"))).alias("spans")))
 
 
 def _distinct(found: DataFrame, key: list[str]) -> DataFrame:
@@ -281,7 +287,7 @@ def _shared_runs(passages: DataFrame) -> DataFrame:
     # The anchor's own place in the context belongs to the context's identity.
     found, key = _written(found.withColumn("context", F.xxhash64("bytes", "lead")).drop("lead")), ["anchor", "context"]
     known = _distinct(found, key)
-    return _covered(found, key, known, _differing_runs(known)).select(F.col("place").alias("passage"), F.col("spans").alias("runs"))
+    return _covered(found, key, known, _written(_differing_runs(known))).select(F.col("place").alias("passage"), F.col("spans").alias("runs"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
