@@ -37,7 +37,6 @@ SORT_BYTES = 300_000  # contexts compared together
 HOT_CONTEXTS = 2_000  # an anchor with more differing contexts is compared by grouping its windows instead
 BUCKET_CONTEXTS = 5_000  # contexts that one call compares, on average
 BATCH_BYTES = 500_000  # keeps the arrays of a batch in the processor's cache
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 LAST = (1 << 63) - 1  # stands for a missing id, which is after all others
 
 
@@ -240,14 +239,11 @@ def _compare(table: pa.Table) -> pa.Table:
 
 
 def _written(rows: DataFrame) -> DataFrame:
-    """The rows, written to the shared folder in columns; shuffle files of this step are not kept once it is done."""
+    """The rows, written to the shared folder in columns, where contexts take a fraction of a checkpoint's room."""
     spark, path = rows.sparkSession, new_run_dir(rows.sparkSession, "passages")
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        rows.write.option("compression", "zstd").parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
+    rows.write.option("compression", "zstd").parquet(path)
+    # Executors drop the shuffle files of finished steps when the driver collects its garbage, which may take it half an hour.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(path)
 
 
