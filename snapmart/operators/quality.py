@@ -65,8 +65,8 @@ def _row(model: str, column: str, kind: str, failures) -> list:
 def quality_report(models: dict[str, DataFrame], only: list[str] | None = None) -> DataFrame:
     """Failures per check: NULL rows, repeated non-NULL values, or child rows without a parent.
 
-    Not-null checks of one model share a single aggregate pass; each result is a
-    one-row DataFrame, and all are unioned into (model, column_name,
+    Not-null checks of one model share a single aggregate pass, whose counts are
+    turned into one row each; all results are unioned into (model, column_name,
     check_name, failures, passed).
     """
     parts: list[DataFrame] = []
@@ -75,8 +75,8 @@ def quality_report(models: dict[str, DataFrame], only: list[str] | None = None)
         by_model.setdefault(c.model, []).append(c)
     for model, checks in by_model.items():
         counts = models[model].agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(checks)])
-        for i, c in enumerate(checks):
-            parts.append(counts.select(*_row(model, c.column, "not_null", F.col(f"n{i}"))))
+        rows = [F.struct(*_row(model, c.column, "not_null", F.col(f"n{i}"))) for i, c in enumerate(checks)]
+        parts.append(counts.select(F.inline(F.array(*rows))))
     for c in _declared("unique", models, only):
         dupes = duplicate_values(models[c.model], c.column).agg(F.count("*").alias("n"))
         parts.append(dupes.select(*_row(c.model, c.column, "unique", F.col("n"))))

@@ -139,3 +139,12 @@ def test_constant_series_has_no_correlation(spark, n):
     df = spark.createDataFrame([(50, float(i)) for i in range(n)], "sentiment_value long, avg_price_change double")
     r = metrics.sentiment_price_corr(df).first()
     assert r["n_pairs"] == n and r["correlation"] is None
+
+
+def test_null_checks_of_a_model_share_one_aggregate(spark):
+    coins = spark.range(3).select(*[F.lit(None).cast("string").alias(c.column) for c in quality.CHECKS
+                                    if c.kind == "not_null" and c.model == "dim_coin"])
+    report = quality.quality_report({"dim_coin": coins}).where("check_name = 'not_null'")
+    assert {x["failures"] for x in report.collect()} == {3} and report.count() == len(coins.columns)
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Range (") == 1
