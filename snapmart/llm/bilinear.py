@@ -10,7 +10,6 @@ SIZE = 16  # of the vectors
 CONTEXT = 2  # classes that predict the next one
 NOISE = 48  # noise classes each batch of true ones is told from
 BATCH, RATE = 1024, 0.05
-LEARN_EVERY = 2  # of each text sequence, one batch in so many is learned from
 
 
 def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -48,23 +47,24 @@ class Bilinear:
         return totals
 
     def fit(self, classes: np.ndarray, seed: int, square: dict[str, np.ndarray]) -> None:
-        """One pass over a sequence of classes. square: running sums of squared gradients, kept between calls."""
+        """One pass over a sequence of classes, each learned from once. square: running sums of squared gradients, kept between calls."""
         p, rng = self.p, np.random.default_rng(seed)
         edges = np.cumsum(self.shares)
         penalty = np.log(NOISE * self.shares).astype(np.float32)
-        for k in rng.permutation(np.arange(CONTEXT, len(classes), BATCH))[::LEARN_EVERY]:
+        for k in rng.permutation(np.arange(CONTEXT, len(classes), BATCH)):
             target = np.arange(k, min(k + BATCH, len(classes)))
             context = [classes[target - CONTEXT + j] for j in range(CONTEXT)]
             true = classes[target]
             noise = np.searchsorted(edges, rng.random(NOISE) * edges[-1])
             given = [p["given"][c] for c in context]
             guess = sum(g @ b for g, b in zip(given, p["blend"]))
-            on_true = (guess * p["next"][true]).sum(axis=1) + p["bias"][true] - penalty[true]
-            on_noise = guess @ p["next"][noise].T + p["bias"][noise] - penalty[noise]
+            offset, after, other = p["bias"] - penalty, p["next"][true], p["next"][noise]
+            on_true = np.einsum("nd,nd->n", guess, after) + offset[true]
+            on_noise = guess @ other.T + offset[noise]
             # Slopes of the loss that tells true classes from noise.
             up = -sigmoid(-on_true).astype(np.float32) / len(target)
             down = sigmoid(on_noise).astype(np.float32) / len(target)
-            to_guess = up[:, None] * p["next"][true] + down @ p["next"][noise]
+            to_guess = up[:, None] * after + down @ other
             size = len(p["bias"])
             g = {"next": summed(np.concatenate([true, noise]), np.concatenate([up[:, None] * guess, down.T @ guess]), size),
                  "bias": np.bincount(np.concatenate([true, noise]), np.concatenate([up, down.sum(axis=0)]), size).astype(np.float32),

@@ -71,6 +71,15 @@ def test_class_model_is_normalised():
     assert np.allclose(np.sum(chances, axis=2), 1, atol=1e-4) and chances[0][1][2] > 0.8
 
 
+def test_class_model_learns_from_every_token():
+    """Each class stands in one stretch of the text only, so a stretch that is left out leaves its classes as they were."""
+    classes = np.repeat(np.arange(40), 500)
+    model = Bilinear(np.full(40, 1 / 40))
+    start = model.p["given"].copy()
+    model.fit(classes, 0, {})
+    assert (model.p["given"] != start).any(axis=1).all()
+
+
 @pytest.mark.parametrize("sent", [400_000, 20])  # all counts sent to the tasks; most of them joined
 def test_probabilities(spark, data_dir, monkeypatch, sent):
     monkeypatch.setattr(scoring, "SENT_WORDS", sent)
