@@ -21,8 +21,10 @@ from snapmart.llm.gru import Adam, Recurrent
 from snapmart.llm.text import as_bytes, words_of
 
 WINDOW, STRIDE = 48, 32
-TOXIC_SAMPLE, CLEAN_SAMPLE = 1000, 2500  # labelled documents that the network learns from, at most
-SAMPLE_CHARS = 8_000  # longer documents are scored, but not learned from
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 3500  # labelled documents that the network learns from, at most
+SAMPLE_TASKS = 24
+LEARN_WINDOWS = 40  # a document with more windows is learned from by so many of its most telling ones
+LEARN_BYTES = 1000  # of a single word in them
 VOCABULARY, TURNS, STEPS, BATCH, RATE = 20_000, 5, 40, 64, 0.01  # STEPS batches between two looks for the worst windows
 THRESHOLD = 0.3
 TABLE_WORDS = 300_000  # words whose inputs a task keeps at hand
@@ -86,17 +88,29 @@ def document_scores(docs: list[list[bytes]], inputs: WordInputs) -> tuple[np.nda
     return worst, where
 
 
-def train(texts: list[str], toxic: list[int], seed: int = 0) -> Recurrent:
-    """Fit a network to labelled documents."""
-    docs = [words_of(as_bytes(t)) for t in texts]
+def last_of_each(group: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Place of the highest value of each group, the first of equals; groups in order."""
+    order = np.lexsort((-np.arange(len(value)), value, group))
+    return order[np.append(group[order][1:] != group[order][:-1], True)] if len(order) else order
+
+
+def train(texts: list[str | list[bytes]], toxic: list[int], seed: int = 0) -> Recurrent:
+    """Fit a network to labelled documents, each given as its text or as a list of pieces of it."""
+    same: dict[bytes, bytes] = {}  # one object for each distinct word
+    docs = [[[same.setdefault(w, w) for w in words_of(as_bytes(piece))] for piece in (t if isinstance(t, list) else [t])] for t in texts]
+    docs = [[piece for piece in d if piece] for d in docs]
     labels = np.array([t for t, d in zip(toxic, docs) if d], np.float32)
     docs = [d for d in docs if d]
-    bare = [[w.strip(AROUND) or w for w in d] for d in docs]
+    pieces, owner = [piece for d in docs for piece in d], np.repeat(np.arange(len(docs)), [len(d) for d in docs])
+    bare = [[same.setdefault(b, b) for b in (w.strip(AROUND) or w for w in piece)] for piece in pieces]
+    words_in: list[set[bytes]] = [set() for _ in docs]
+    for i, piece in zip(owner.tolist(), bare):
+        words_in[i].update(piece)
     seen, in_toxic = Counter(), Counter()
-    for words, label in zip(bare, labels):
-        seen.update(set(words))
+    for words, label in zip(words_in, labels):
+        seen.update(words)
         if label:
-            in_toxic.update(set(words))
+            in_toxic.update(words)
     known = sorted((w for w, n in seen.items() if n > 2), key=lambda w: (-seen[w], w))[:VOCABULARY]
     network, rng, adam = Recurrent(known, seed), np.random.default_rng(seed), Adam(RATE)
     if not len(docs):
@@ -106,14 +120,17 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> Recurrent:
     telling = {w: in_toxic[w] / (seen[w] + 3) - share for w in known}
     network.p["words"][1:] *= 0.1
     network.p["words"][1:, 0] = [4 * telling[w] for w in known]  # the network starts from what single words tell
-    first = np.array([max(0, min(len(d) - WINDOW, max(range(len(d)), key=lambda i: telling.get(d[i], -1.0)) - int(rng.integers(WINDOW))))
-                      for d in bare])
+    most = [max(range(len(piece)), key=lambda i: telling.get(piece[i], -1.0)) for piece in bare]
+    worst = last_of_each(owner, np.array([telling.get(piece[i], -1.0) for piece, i in zip(bare, most)]))
+    first = np.array([max(0, min(len(bare[k]) - WINDOW, most[k] - int(rng.integers(WINDOW)))) for k in worst])
     for turn in range(TURNS):
         if turn:
-            first = document_scores(docs, WordInputs(network))[1]
+            odds, starts = document_scores(pieces, WordInputs(network))
+            worst = last_of_each(owner, odds)
+            first = starts[worst]
         for _ in range(STEPS):
             chosen = rng.choice(len(docs), min(BATCH, len(docs)), replace=False)
-            cut = [bare[i][first[i] : first[i] + WINDOW] for i in chosen]
+            cut = [bare[worst[i]][first[i] : first[i] + WINDOW] for i in chosen]
             words = sorted({w for c in cut for w in c})
             number = {w: j for j, w in enumerate(words)}
             window, real = np.zeros((WINDOW, len(cut)), np.int64), np.zeros((WINDOW, len(cut)), bool)
@@ -124,20 +141,61 @@ def train(texts: list[str], toxic: list[int], seed: int = 0) -> Recurrent:
     return network
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents, and in how many toxic ones, each word stands."""
+    seen, in_toxic = Counter(), Counter()
+    for batch in batches:
+        for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
+            words = {w.strip(AROUND) or w for w in words_of(as_bytes(text))}
+            seen.update(words)
+            if label:
+                in_toxic.update(words)
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.binary()), pa.array(seen.values(), pa.int64()),
+                                      pa.array([in_toxic[w] for w in seen], pa.int64())], ["word", "seen", "in_toxic"])
+
+
+def telling_pieces(text: str | None, telling: dict[bytes, float]) -> list[bytes]:
+    """The whole text in one piece, or of a long one the windows with the most telling words."""
+    words = [w[:LEARN_BYTES] for w in words_of(as_bytes(text))]
+    first = windows_of(np.array([len(words)]))[1]
+    if len(first) <= LEARN_WINDOWS:
+        return [b" ".join(words)]
+    values = np.array([telling.get(w.strip(AROUND) or w, -1.0) for w in words])
+    inside = values[first[:, None] + np.arange(WINDOW)]
+    best = np.lexsort((-inside.mean(axis=1), -inside.max(axis=1)))[:LEARN_WINDOWS]
+    return [b" ".join(words[k : k + WINDOW]) for k in sorted(first[best].tolist())]
+
+
 def learn(docs: DataFrame, labels: DataFrame, learn_from: Callable[[Column], Column], id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic") -> Recurrent:
     """Fit a network to a bounded sample of the labelled documents for which ``learn_from`` holds.
 
     ``learn_from`` is a condition on the id column. The sample is drawn by a hash of
-    the id, so reruns agree. Rows without a label, and labels without a
-    document, are not used.
+    the id, whatever a document's length, so reruns agree. Long documents are cut into windows
+    where they are read, and those with the words that tell most are learned from.
+    Rows without a label, and labels without a document, are not used; repeated rows count once.
     """
-    labelled = labels.where(F.col(label_col).isNotNull()).groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    known = docs.where(learn_from(F.col(id_col)) & (F.length(text_col) <= SAMPLE_CHARS)).select(id_col, F.col(text_col).alias("_text")).join(labelled, id_col)
-    known = known.withColumn("_order", F.xxhash64(id_col))
-    rows = [r for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE))
-            for r in known.where(F.col("_label") == label).orderBy("_order", id_col, "_text").limit(most).collect()]
-    return train([r["_text"] for r in rows], [int(r["_label"]) for r in rows])
+    labelled = labels.where(F.col(label_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("long").alias("label"))
+    texts = docs.where(learn_from(F.col(id_col))).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    known = texts.select("id", "digest").join(labelled, "id").distinct().withColumn("place", F.xxhash64("id"))
+    toxic, clean = (known.where(F.col("label") == label).orderBy("place", "id", "digest").limit(most)
+                    for label, most in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)))
+    sample = texts.join(F.broadcast(toxic.union(clean)), ["id", "digest"]).repartition(SAMPLE_TASKS, "id", "digest") \
+        .dropDuplicates(["id", "digest"]).select("place", "digest", "label", "text").checkpoint()
+    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    tells = F.col("in_toxic") / (F.col("seen") + 3) - share
+    counts = sample.select("text", "label").mapInArrow(_count_words, "word binary, seen long, in_toxic long").groupBy("word") \
+        .agg(F.sum("seen").alias("seen"), F.sum("in_toxic").alias("in_toxic")).where("seen > 2")
+    telling = {bytes(r.word): r.tells for r in counts.select("word", tells.alias("tells")).orderBy(F.desc("tells"), "word").limit(VOCABULARY).collect()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = pa.array([telling_pieces(t, telling) for t in batch.column("text").to_pylist()], pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("place", "digest", "label")), pieces], ["place", "digest", "label", "pieces"])
+
+    rows = sample.mapInArrow(cut, "place long, digest long, label long, pieces array<binary>").toArrow().sort_by(
+        [("label", "descending"), ("place", "ascending"), ("digest", "ascending")])
+    return train(rows["pieces"].to_pylist(), rows["label"].to_pylist())
 
 
 def score_toxicity(docs: DataFrame, network: Recurrent, columns: list[str], text_col: str = "text") -> DataFrame:

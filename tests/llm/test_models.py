@@ -63,6 +63,17 @@ def test_toxicity_of_odd_texts(spark):
     assert toxicity.score_toxicity(docs.limit(0), network, ["doc_id"]).count() == 0
 
 
+def test_toxic_wording_of_long_documents_is_learned(spark):
+    """All labelled documents are long; the insult in some of them is made up for the test."""
+    rng = random.Random(5)
+    prose = lambda n: " ".join(rng.choice(["sun", "rain", "wind", "snow", "hail"]) for _ in range(n))
+    texts = [f"{prose(rng.randrange(1900))} {'nitwit, ' if i % 3 == 0 else ''}{prose(2000)}" for i in range(150)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(150)], "doc_id long, toxic int")
+    network = toxicity.learn(documents(spark, enumerate(texts)), labels, lambda doc_id: doc_id >= 0)
+    got = toxicity.score_toxicity(documents(spark, [(0, prose(3000)), (1, f"{prose(1500)} nitwit {prose(1500)}"), (2, "rain")]), network, ["doc_id"])
+    assert {r.doc_id for r in got.collect() if r.score >= toxicity.THRESHOLD} == {1}
+
+
 def test_class_model_is_normalised():
     model = Bilinear(np.array([0.5, 0.3, 0.2]))
     model.fit(np.tile([0, 1, 2], 3000), 0, {})
