@@ -3,8 +3,9 @@
 Words score one point each, tags cost what labelled pages teach: a tag that
 mostly stands outside the article costs much, one that stands inside it almost
 nothing. One scan finds the region with the highest sum. The article is the
-content element that this region lies in (the region alone where the page marks
-none), without the menus, adverts, notices and other extras inside it.
+outermost content element that this region lies in, with those beside it (the
+region alone where the page marks none), without the menus, adverts, notices
+and other extras inside.
 """
 
 from __future__ import annotations
@@ -52,7 +53,10 @@ EXTRA_NAMES = frozenset("""ad ads adsense advert advertisement adverts alert ban
 
 
 class Block(NamedTuple):
-    """A block of text: its token number, words, raw pieces, innermost content element (or 0) and whether it is an extra."""
+    """A block of text: its token number, words, text, home and whether it is an extra.
+
+    Its home is 0 outside content elements, and the same in an outermost content element as in those beside it.
+    """
 
     at: int
     words: int
@@ -74,7 +78,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
     """The page's blocks in order, and its tags as (token number, name; an end tag's starts with a slash)."""
     blocks: list[Block] = []
     tags: list[tuple[int, str]] = []
-    stack: list[tuple[str, int, bool]] = []  # name, innermost content element, extra
+    stack: list[tuple[str, int, bool, int]] = []  # name, home, extra, token number
     open_now: Counter[str] = Counter()
     pieces: list[str] = []
     home, extra, at, last = 0, False, 0, 0
@@ -103,15 +107,16 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             continue
         if not token["end"]:
             extra = extra or _is_extra(name, token["attributes"], home > 0)
-            home = at if name in CONTENT else home
-            stack.append((name, home, extra))
+            if name in CONTENT and not home:
+                home = 1 + (stack[-1][3] if stack else 0)  # by the element around it
+            stack.append((name, home, extra, at))
             open_now[name] += 1
         elif open_now[name]:
             closed = ""
             while closed != name:
                 closed = stack.pop()[0]
                 open_now[closed] -= 1
-            _, home, extra = stack[-1] if stack else ("", 0, False)
+            _, home, extra, _ = stack[-1] if stack else ("", 0, False, 0)
     pieces.append(unescape(html[last:]))
     end_block()
     return blocks, tags
@@ -141,8 +146,8 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
     homes = Counter()
     for b in inside:
         homes[b.home] += b.words
-    home = max(homes, key=homes.get, default=0)
-    chosen = [b for b in blocks if b.home == home and not b.extra] if home else inside
+    loose = homes.pop(0, 0)  # words outside content elements
+    chosen = [b for b in blocks if b.home in homes and not b.extra] if homes.total() > loose else inside
     return "\n\n".join(b.text for b in chosen)
 
 

@@ -21,6 +21,18 @@ def test_marked_article():
     assert pages.main_text(page, COSTS) == "Fish & chips\n\nOne bold word here. Next!\n\nTwo.\n\nFirst link\n\nSecond\n\nEnd."
 
 
+def test_title_and_lead_before_the_article():
+    story = "Some longer text. " * 9
+    page = f"<body>{MENU}<main><h1>Title</h1><p>Lead</p><article><p>{story}</p></article><p>End.</p></main>{MENU}</body>"
+    assert pages.main_text(page, COSTS) == f"Title\n\nLead\n\n{story.strip()}\n\nEnd."
+
+
+def test_story_in_several_articles():
+    parts = ["First part. " * 9, "Second part. " * 20, "End."]
+    page = f"<body>{MENU}<div>{''.join(f'<article><p>{p}</p></article>' for p in parts)}</div>{MENU}</body>"
+    assert pages.main_text(page, COSTS | {"/article": 8.0}) == "\n\n".join(p.strip() for p in parts)
+
+
 def test_region_without_marked_article():
     page = f"<body>{MENU}<div><h2>Head</h2><p>{'Some longer text. ' * 9}</p><p>Short.</p></div>{MENU}<div>x</div></body>"
     assert pages.main_text(page, COSTS) == "Head\n\n" + ("Some longer text. " * 9).strip() + "\n\nShort."
