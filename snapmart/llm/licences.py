@@ -5,6 +5,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,24 +16,32 @@ from snapmart.llm.batches import by_bytes
 from snapmart.llm.contamination import plain_words
 
 COVERAGE = 0.9  # share of a template's words that a document has to have, in order
-KEYS = 4  # rare words of a template that point at places to align
 BATCH_BYTES = 8_000_000
 
-# Usual notices and texts, by licence. Several templates of a licence are named "<licence> <variant>".
-TEMPLATES = {
+# The usual header of source files under a GNU licence.
+GNU_HEADER = """{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the
+    Free Software Foundation; either version {} of the License, or (at your option) any later version"""
+
+# Whole texts, usual notices and file headers, by licence. Several templates of a licence are named "<licence> <variant>".
+TEMPLATES = {f"{path.name.removesuffix('.txt')} text": path.read_text("utf-8")
+             for path in sorted(files("snapmart.llm").joinpath("licence_texts").iterdir(), key=lambda path: path.name)} | {
     "MIT notice": "Released under the MIT License",
     "MIT licensed": "Licensed under the MIT License",
-    "MIT text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    "MIT grant": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to
         use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
         Software is furnished to do so, subject to the following conditions""",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0",
     "GPL-2.0 notice": "licensed under the GNU General Public License, version 2",
     "GPL-3.0 notice": "licensed under the GNU General Public License, version 3",
-    "BSD-2-Clause text": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
-        the following conditions are met""",
-    "ISC text": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+    "ISC grant": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
         provided that the above copyright notice and this permission notice appear in all copies""",
+    "GPL-2.0 header": GNU_HEADER.format("This program", "General Public License", "2"),
+    "GPL-3.0 header": GNU_HEADER.format("This program", "General Public License", "3"),
+    "LGPL-2.1 header": GNU_HEADER.format("This library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0 header": GNU_HEADER.format("This program", "Lesser General Public License", "3"),
+    "AGPL-3.0 header": GNU_HEADER.format("This program", "Affero General Public License", "3"),
+    "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "CC-BY-4.0 notice": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0 notice": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0 notice": "Licensed under CC BY-NC 4.0",
@@ -92,38 +102,64 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
 
 
 class Scanner:
-    """Templates with the words that point at them."""
+    """Templates with the words that point at them.
+
+    Of each template, one more place has a key word than ``least``, the share of
+    its words that a notice has to have, allows to be missing: every notice has one.
+    """
 
-    def __init__(self, templates: Mapping[str, str]):
+    def __init__(self, templates: Mapping[str, str], least: float = COVERAGE):
         self.templates = {name: plain_words(text) for name, text in templates.items()}
+        self.needed = {name: ceil(least * len(words) - 1e-9) for name, words in self.templates.items()}
+        self.counts = {name: Counter(words) for name, words in self.templates.items()}
         spread = Counter(w for words in self.templates.values() for w in set(words))
-        self.keys: dict[bytes, list[tuple[str, int]]] = {}
+        self.keys: dict[str, dict[bytes, list[int]]] = {}
         for name, words in self.templates.items():
-            counts = Counter(words)
-            for i in sorted(range(len(words)), key=lambda i: (counts[words[i]], spread[words[i]], -len(words[i]), i))[:KEYS]:
-                self.keys.setdefault(words[i], []).append((name, i))
-
-    def find(self, words: list[bytes], least: float = COVERAGE) -> list[tuple[str, float, int, int]]:
-        """(template, coverage, first word, end) of each notice found, in order; of overlapping ones the best covered, then longest."""
-        if self.keys.keys().isdisjoint(words):
-            return []
-        tried, found = set(), []
+            counts, keys = self.counts[name], self.keys.setdefault(name, {})
+            rarest = sorted(range(len(words)), key=lambda i: (counts[words[i]], spread[words[i]], -len(words[i]), i))
+            for i in rarest[: len(words) - self.needed[name] + 1]:
+                keys.setdefault(words[i], []).append(i)
+
+    def _has_words(self, name: str, counts: Mapping[bytes, int]) -> bool:
+        """Whether a text with these word counts has enough of the template's words, in any order."""
+        return sum(min(n, counts.get(w, 0)) for w, n in self.counts[name].items()) >= self.needed[name]
+
+    def _places(self, name: str, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
+        """(words matched, first word, end) of the template's notices."""
+        template, keys = self.templates[name], self.keys[name]
+        slack = len(template) // 4 + 1
+        starts: dict[int, list[int]] = {}  # where the template would start, by the places of key words
         for at, word in enumerate(words):
-            for name, i in self.keys.get(word, ()):
-                template = self.templates[name]
-                if (name, at - i) in tried:
-                    continue
-                tried.add((name, at - i))
-                slack = len(template) // 4 + 1
-                first = max(0, at - i - slack)
-                pairs = align(words[first : at - i + len(template) + slack], template)
-                if len(pairs) >= least * len(template):
-                    found.append((len(pairs) / len(template), len(template), -first - pairs[0][0], first + pairs[-1][0] + 1, name))
+            for i in keys.get(word, ()):
+                starts.setdefault(at - i, []).append(at)
+        done = bytearray(len(words))
+        for start in sorted(starts, key=lambda k: (-len(starts[k]), k)):
+            if all(done[at] for at in starts[start]):
+                continue
+            first = max(0, start - slack)
+            part = words[first : start + len(template) + slack]
+            if not self._has_words(name, Counter(part)):
+                continue
+            pairs = align(part, template)
+            if len(pairs) >= self.needed[name]:
+                a, b = first + pairs[0][0], first + pairs[-1][0] + 1
+                done[a:b] = b"\1" * (b - a)
+                yield len(pairs), a, b
+
+    def find(self, words: list[bytes]) -> list[tuple[str, float, int, int]]:
+        """(template, coverage, first word, end) of each notice found, in order; of overlapping ones that with most words matched."""
+        present = set(words)
+        near = [name for name, keys in self.keys.items() if not present.isdisjoint(keys)]
+        if not near:
+            return []
+        counts = Counter(words)
+        found = [(n, n / len(self.templates[name]), -a, b, name) for name in near if self._has_words(name, counts)
+                 for n, a, b in self._places(name, words)]
         kept: list[tuple[str, float, int, int]] = []
-        taken: set[int] = set()
-        for coverage, _, first, end, name in sorted(found, reverse=True):
-            if taken.isdisjoint(range(-first, end)):
-                taken.update(range(-first, end))
+        taken = bytearray(len(words))
+        for _, coverage, first, end, name in sorted(found, reverse=True):
+            if not any(taken[-first:end]):
+                taken[-first:end] = b"\1" * (end + first)
                 kept.append((name, coverage, -first, end))
         return sorted(kept, key=lambda x: x[2])
 

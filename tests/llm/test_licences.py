@@ -28,3 +28,19 @@ def test_notices(spark):
     assert names == {0: [], 1: [], 2: ["MIT"], 3: ["GPL-3.0"], 4: ["MIT", "MIT"], 5: [], 6: ["MIT"], 7: ["CC-BY-NC-4.0", "Apache-2.0"], 8: []}
     assert (got[3].found[0].first, got[3].found[0].end, got[3].found[0].coverage) == (5000, 5009, 1.0) and got[6].found[0].coverage < 1
     assert licences.scan_licences(documents(spark, [(1, "x")]).limit(0)).count() == 0
+
+
+def test_whole_texts_and_headers():
+    """Each whole text is told from its relatives, also with a changed word in every twenty."""
+    scanner = licences.Scanner(licences.TEMPLATES)
+    for name, words in scanner.templates.items():
+        edited = [b"changed" if len(words) > 60 and i % 20 == 7 else w for i, w in enumerate(words)]
+        found = scanner.find([b"before"] * 50 + edited + [b"after"] * 50)
+        assert {f[0].split(" ")[0] for f in found} == {name.split(" ")[0]}, name
+
+
+def test_notice_without_its_rarest_words():
+    scanner = licences.Scanner(licences.TEMPLATES)
+    words = scanner.templates["MIT grant"]
+    rarest = [w for w in scanner.keys["MIT grant"]][:6]
+    assert [f[0] for f in scanner.find([w for w in words if w not in rarest])] == ["MIT grant"]
