@@ -7,7 +7,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.llm import contamination, exact, licences, mixing, near, pages, scoring, substrings, toxicity, urls
+from snapmart.llm import (
+    contamination, exact, infilling, licences, mixing, near, pages, ranking, scoring, sharding, substrings, toxicity, urls,
+)
 from snapmart.sources.tables import table_path
 
 # Hosts and paths that the crawl may use: the longest rule that fits decides.
@@ -88,3 +90,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document earlier ones already have, and a digest of the rest."""
     cut = substrings.cut_repeated_passages(corpus_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut and rearranged for infilling, with digests of the result and of the text it gives back."""
+    cut = infilling.fill_in_middle(corpus_table(spark, root, "documents"))
+    back = infilling.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(back, 256).alias("restored_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents whose words fit each benchmark item best."""
+    return ranking.rank_documents(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of each document, with equally many documents in every shard."""
+    dealt = sharding.assign_shards(corpus_table(spark, root, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
