@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapmart.llm.batches import by_bytes
+from snapmart.llm.batches import by_bytes, by_size
 from snapmart.llm.contamination import plain_words
 from snapmart.session import new_run_dir
 
@@ -29,7 +29,7 @@ LENGTH_PERCENT = 75  # of the normaliser that follows a document's length
 SATURATION = 8  # times the normaliser: how slowly further occurrences of a term add less
 BLOCK_TERMS = 200_000  # terms of query texts that are searched for in one pass over the index
 BATCH_BYTES = 8_000_000
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BATCH_POSTINGS = 1_000_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +58,11 @@ def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col:
     Documents without a term are left out. Very many documents of one length
     are spread over several tasks and files by id.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = F.regexp_count("text", F.lit(PLAIN_WORD))
-    order = ["words", F.col("id").asc_nulls_last()]
-    sorted_texts = texts.withColumn("words", words).where("words > 0").repartitionByRange(*order).sortWithinPartitions(*order)
-    count_terms(sorted_texts.select("id", "text")).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    read = docs.sparkSession.read
+    count_terms(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).where("n > 0").write.parquet(f"{folder}/unordered")
+    order = ["n", F.col("id").asc_nulls_last()]
+    read.parquet(f"{folder}/unordered").repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{folder}/by-length")
+    return read.parquet(f"{folder}/by-length")
 
 
 def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -149,17 +148,18 @@ def _searching(asked, k: int, documents: int, words: int, length_percent: int, s
         best: list[list] = [[] for _ in queries]
         id_type = None
         for batch in batches:
-            id_type, ids = batch.schema.field("id").type, batch.column("id").to_pylist()
-            n = batch.column("n").to_numpy()
-            m = 100 - length_percent + length_percent * n * documents // words
-            terms = pc.fill_null(pc.index_in(batch.column("terms").flatten(), value_set=known), -1).to_numpy()
-            strata = Strata(m, pc.list_value_length(batch.column("terms")).to_numpy(), terms,
-                            batch.column("tfs").flatten().to_numpy(), len(vocabulary), saturation)
-            weight_of = np.zeros(len(vocabulary), np.int64)
-            for number, (codes, weights) in enumerate(queries):
-                weight_of[codes] = weights
-                best[number] = strata.best(ids, codes, weights, weight_of, k, best[number])
-                weight_of[codes] = 0
+            for part in by_size(batch, pc.list_value_length(batch.column("terms")), BATCH_POSTINGS):
+                id_type, ids = part.schema.field("id").type, part.column("id").to_pylist()
+                n = part.column("n").to_numpy()
+                m = 100 - length_percent + length_percent * n * documents // words
+                terms = pc.fill_null(pc.index_in(part.column("terms").flatten(), value_set=known), -1).to_numpy()
+                strata = Strata(m, pc.list_value_length(part.column("terms")).to_numpy(), terms,
+                                part.column("tfs").flatten().to_numpy(), len(vocabulary), saturation)
+                weight_of = np.zeros(len(vocabulary), np.int64)
+                for number, (codes, weights) in enumerate(queries):
+                    weight_of[codes] = weights
+                    best[number] = strata.best(ids, codes, weights, weight_of, k, best[number])
+                    weight_of[codes] = 0
         found = [(key, None if none else i, -score) for (key, _, _), rows in zip(asked.value, best) for score, none, i in rows]
         if found:
             keys, ids, scores = zip(*found)
