@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +27,8 @@ BEST = 10
 LENGTH_PERCENT = 75  # of the normaliser that follows a document's length
 SATURATION = 8  # times the normaliser: how slowly further occurrences of a term add less
 BLOCK_TERMS = 200_000  # terms of query texts that are searched for in one pass over the index
-BATCH_BYTES = 8_000_000
-BATCH_POSTINGS = 1_000_000
+BATCH_BYTES = 2_000_000
+BATCH_POSTINGS = 300_000
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,19 +36,17 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in by_bytes(batch, "text", BATCH_BYTES):
             counts = [Counter(plain_words(text)) for text in part.column("text").to_pylist()]
-            ends = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
-            terms = pa.array(chain.from_iterable(counts), pa.binary()).cast(pa.string())
-            tfs = pa.array(chain.from_iterable(c.values() for c in counts), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), pa.array([c.total() for c in counts], pa.int64()),
-                 pa.ListArray.from_arrays(ends, terms), pa.ListArray.from_arrays(ends, tfs)],
+                 pa.array([b" ".join(c) for c in counts], pa.binary()).cast(pa.string()),
+                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))],
                 ["id", "n", "terms", "tfs"])
 
 
 def count_terms(texts: DataFrame) -> DataFrame:
-    """(id, n, terms, tfs) of each (id, text)."""
+    """(id, n, terms, tfs) of each (id, text); the terms are joined by spaces, which none of them holds."""
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(_counted, f"id {id_type}, n long, terms array<string>, tfs array<long>")
+    return texts.mapInArrow(_counted, f"id {id_type}, n long, terms string, tfs array<int>")
 
 
 def build_index(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,13 +145,13 @@ def _searching(asked, k: int, documents: int, words: int, length_percent: int, s
         best: list[list] = [[] for _ in queries]
         id_type = None
         for batch in batches:
-            for part in by_size(batch, pc.list_value_length(batch.column("terms")), BATCH_POSTINGS):
+            for part in by_size(batch, pc.list_value_length(batch.column("tfs")), BATCH_POSTINGS):
                 id_type, ids = part.schema.field("id").type, part.column("id").to_pylist()
                 n = part.column("n").to_numpy()
                 m = 100 - length_percent + length_percent * n * documents // words
-                terms = pc.fill_null(pc.index_in(part.column("terms").flatten(), value_set=known), -1).to_numpy()
-                strata = Strata(m, pc.list_value_length(part.column("terms")).to_numpy(), terms,
-                                part.column("tfs").flatten().to_numpy(), len(vocabulary), saturation)
+                terms = pc.index_in(pc.split_pattern(part.column("terms"), " ").flatten(), value_set=known)
+                strata = Strata(m, pc.list_value_length(part.column("tfs")).to_numpy(), pc.fill_null(terms, -1).to_numpy(),
+                                part.column("tfs").flatten().to_numpy().astype(np.int64), len(vocabulary), saturation)
                 weight_of = np.zeros(len(vocabulary), np.int64)
                 for number, (codes, weights) in enumerate(queries):
                     weight_of[codes] = weights
@@ -171,8 +168,8 @@ def _searching(asked, k: int, documents: int, words: int, length_percent: int, s
 
 def weigh_terms(counted: DataFrame, index: DataFrame, documents: int) -> DataFrame:
     """(id, terms, weights) of query texts (id, terms, tfs): rare terms weigh more, repeated ones as often as they are asked for."""
-    holding = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    asked = counted.select("id", F.explode(F.arrays_zip("terms", "tfs")).alias("t")).select("id", F.col("t.terms").alias("term"), "t.tfs")
+    holding = index.select(F.explode(F.split("terms", " ")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    asked = counted.select("id", F.explode(F.arrays_zip(F.split("terms", " ").alias("term"), "tfs")).alias("t")).select("id", "t.*")
     weight = F.floor(1000 * F.log((2 * F.lit(documents) + 2).cast("double") / (2 * F.col("df") + 1))).cast("long")
     weighed = asked.join(holding, "term").select("id", "term", (weight * F.col("tfs")).alias("weight"))
     return weighed.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("term", "weight"))).alias("t")) \
@@ -205,7 +202,7 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = BEST, id_col: s
     documents, words = index.agg(F.count(F.lit(1)), F.sum("n")).first()
     texts = queries.select(F.col(query_col).alias("query"), F.col(query_text_col).alias("text")).where(F.col("text").isNotNull()).distinct()
     key = F.sha2("text", 256)
-    counted = count_terms(texts.select(key.alias("id"), "text").distinct())
+    counted = count_terms(texts.select(key.alias("id"), "text").distinct()).where("n > 0")
     asked = weigh_terms(counted, index, documents).checkpoint()
     blocks = -(-(asked.agg(F.sum(F.size("terms"))).first()[0] or 0) // BLOCK_TERMS)
     id_type = index.schema["id"].dataType.simpleString()
