@@ -55,13 +55,15 @@ def fact_price_snapshots(prices: DataFrame) -> DataFrame:
     return price_fact_columns(snapshot_rows(prices))
 
 
-def sentiment_fact_columns(rows: DataFrame) -> DataFrame:
+def sentiment_fact_columns(rows: DataFrame, *keep: str) -> DataFrame:
+    """Fact projection of sentiment rows, with the columns ``keep`` beside it."""
     return rows.select(
         K.sentiment_id("timestamp").alias("sentiment_id"),
         K.timestamp_key("fetch_timestamp").alias("timestamp_key"),
         F.col("value").alias("sentiment_value"),
         F.col("value_classification").alias("sentiment_classification"),
         F.col("source").alias("data_source"),
+        *keep,
     )
 
 

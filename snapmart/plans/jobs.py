@@ -24,15 +24,17 @@ from snapmart.sources.storage import TableStore, read_or_none, table_counts
 PRICE_FACT = "fact_price_snapshots"
 SENT_FACT = "fact_sentiment"
 DATE_PARTITION = "fetch_date"
+# Star tables stored by fetch date, so that a refresh opens and writes only the dates it touches.
+DATED_TABLES = (PRICE_FACT, "dim_timestamp")
 
 
 def gate_required(df: DataFrame, schema: S.T.StructType) -> DataFrame:
     return marts.enforce_required(df, S.required_columns(schema))
 
 
-def _dated(fact: DataFrame) -> DataFrame:
-    """The price fact with its fetch date (from the time key) as a partition column."""
-    return fact.withColumn(DATE_PARTITION, F.substring("timestamp_key", 1, 8))
+def dated(table: DataFrame) -> DataFrame:
+    """A table with its fetch date (from the time key) as a partition column."""
+    return table.withColumn(DATE_PARTITION, F.substring("timestamp_key", 1, 8))
 
 
 def create_warehouse_tables(store: TableStore) -> None:
@@ -44,15 +46,15 @@ def create_warehouse_tables(store: TableStore) -> None:
     for name, schema in S.STAR_TABLES.items():
         if store.current_version(name) is None:
             empty = store.spark.createDataFrame([], schema)
-            if name == PRICE_FACT:
-                store.publish(name, _dated(empty), [DATE_PARTITION])
+            if name in DATED_TABLES:
+                store.publish(name, dated(empty), [DATE_PARTITION])
             else:
                 store.publish(name, empty)
 
 
 def _stored_schema(name: str) -> S.T.StructType:
     schema = S.T.StructType([S.T.StructField(f.name, f.dataType, True) for f in S.STAR_TABLES[name].fields])
-    return schema.add(DATE_PARTITION, S.T.StringType()) if name == PRICE_FACT else schema
+    return schema.add(DATE_PARTITION, S.T.StringType()) if name in DATED_TABLES else schema
 
 
 def read_star(store: TableStore) -> dict[str, DataFrame]:
@@ -61,7 +63,7 @@ def read_star(store: TableStore) -> dict[str, DataFrame]:
     for name in S.STAR_TABLES:
         df = store.read(name, _stored_schema(name))
         if df is not None:
-            out[name] = df.drop(DATE_PARTITION) if name == PRICE_FACT else df
+            out[name] = df.drop(DATE_PARTITION)
     return out
 
 
@@ -93,7 +95,7 @@ def build_star(store: TableStore, star: Star) -> None:
     after its fact is written.
     """
     def prices() -> None:
-        store.publish(PRICE_FACT, _dated(gate_required(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
+        store.publish(PRICE_FACT, dated(gate_required(star.fact_price_snapshots, S.FACT_PRICE_SNAPSHOTS)), [DATE_PARTITION])
         store.advance_mark("prices", _max_ts(star.prices.where(F.col("coin_id").isNotNull())))
 
     def sentiment() -> None:
@@ -102,7 +104,7 @@ def build_star(store: TableStore, star: Star) -> None:
 
     in_parallel(
         lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
-        lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        lambda: store.publish("dim_timestamp", dated(gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)), [DATE_PARTITION]),
         prices,
         sentiment,
         lambda: store.publish("price_rows_without_coin", star.prices.where(F.col("coin_id").isNull())),
@@ -116,7 +118,7 @@ def merge_price_fact(store: TableStore, batch_fact: DataFrame) -> None:
     untouched dates are never read or written. Replaying a batch is a no-op.
     """
     target = store.read(PRICE_FACT, _stored_schema(PRICE_FACT))
-    batch = _dated(batch_fact)
+    batch = dated(batch_fact)
     if target is None:
         store.publish(PRICE_FACT, batch, [DATE_PARTITION])
         return
@@ -162,7 +164,7 @@ def incremental_run(
         return
     in_parallel(
         lambda: store.publish("dim_coin", gate_required(star.dim_coin, S.DIM_COIN)),
-        lambda: store.publish("dim_timestamp", gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)),
+        lambda: store.publish("dim_timestamp", dated(gate_required(star.dim_timestamp, S.DIM_TIMESTAMP)), [DATE_PARTITION]),
         lambda: _refresh_price_fact(store, prices, loaded),
         lambda: _refresh_sentiment_fact(store, sentiment, loaded),
     )
@@ -257,7 +259,7 @@ def incremental_upsert(
     store = TableStore(spark, warehouse_root)
     prices = tables.clean_prices(spark, staging_root)
     start = F.lit(cutoff).cast("timestamp") - F.expr(f"INTERVAL {int(overlap_days)} DAYS")
-    store.publish(PRICE_FACT, _dated(marts.fact_price_snapshots(rows_before(prices, cutoff))), [DATE_PARTITION])
+    store.publish(PRICE_FACT, dated(marts.fact_price_snapshots(rows_before(prices, cutoff))), [DATE_PARTITION])
     merge_price_fact(store, marts.fact_price_snapshots(prices.where(F.col("fetch_timestamp") >= start)))
     return store.read(PRICE_FACT, _stored_schema(PRICE_FACT)).drop(DATE_PARTITION)
 
@@ -278,36 +280,6 @@ def fact_sentiment_upsert(
     return store.read(SENT_FACT, _stored_schema(SENT_FACT))
 
 
-def daily_backfill_replay(spark: SparkSession, staging_root: str, warehouse_root: str, as_of=None) -> DataFrame:
-    """One incremental run per UTC day of staging history, in order, resuming after a stop.
-
-    The list of days is the only thing brought to the driver; each run is an
-    ordinary distributed job over the rows up to its day.
-    """
-    session.configure(spark)
-    store = TableStore(spark, warehouse_root)
-    prices = tables.clean_prices(spark, staging_root)
-    sentiment = tables.clean_sentiment(spark, staging_root)
-    days = sorted(
-        r[0]
-        for r in prices.select(F.to_date("fetch_timestamp").alias("d"))
-        .unionByName(sentiment.select(F.to_date("fetch_timestamp").alias("d")))
-        .distinct()
-        .collect()
-    )
-    committed = store.done("backfill_days")
-    # Rows at or before a day's mark were all in an earlier day's input, so no
-    # earlier key can be missing: an empty load log skips that search.
-    nothing_late = spark.createDataFrame([], "feed string, fetch_timestamp timestamp")
-    for day in days:
-        if day.isoformat() in committed:
-            continue
-        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        incremental_run(store, rows_before(prices, end), rows_before(sentiment, end), as_of, nothing_late)
-        store.record_done("backfill_days", day.isoformat())
-    return star_counts(store)
-
-
 def quality_checks_run(spark: SparkSession, staging_root: tables.Roots, warehouse_root: str, fail_on_star: bool = True) -> DataFrame:
     """Run the 23 checks on the staging views and the stored star; record and gate.
 

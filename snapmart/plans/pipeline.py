@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import session
-from snapmart.plans import jobs
+from snapmart.plans import backfill, jobs
 from snapmart.sources import feeds, landing, tables
 
 
@@ -109,7 +109,7 @@ def fact_sentiment_upsert(spark: SparkSession, root: str, cutoff: str = "2024-01
 
 
 def daily_backfill_replay(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.daily_backfill_replay(spark, root, session.new_run_dir(spark, "backfill"))
+    return backfill.daily_backfill_replay(spark, root, session.new_run_dir(spark, "backfill"))
 
 
 def quality_checks_run(spark: SparkSession, root: str) -> DataFrame:

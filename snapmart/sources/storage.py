@@ -8,8 +8,13 @@ folder that readers never see, and a retry writes elsewhere.
 A *full* version holds the whole table. A *partial* version holds only some
 partitions (for example the fetch dates an upsert touched) and its log row
 lists them; readers take each partition from the newest version holding it,
-so an upsert never copies untouched partitions. When partial versions pile
-up, :meth:`TableStore.compact` writes a new full version.
+so an upsert never copies untouched partitions. A partial version may also
+empty partitions. When partial versions pile up, :meth:`TableStore.compact`
+writes a new full version.
+
+Many versions can be written by one job: :meth:`TableStore.prepare` writes rows
+that no reader sees, and :meth:`TableStore.commit_run` then makes parts of them
+current, for several tables in one log row of ``_runs``.
 
 Committed high-water marks live in an append-only log per feed
 (``_marks/<feed>``), advanced only after the data they describe is written.
@@ -21,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +40,7 @@ VERSION_LOG = T.StructType(
         T.StructField("path", T.StringType()),
         T.StructField("partition_column", T.StringType()),
         T.StructField("partitions", T.ArrayType(T.StringType())),
+        T.StructField("emptied", T.ArrayType(T.StringType())),
     ]
 )
 MARK_LOG = T.StructType(
@@ -44,6 +51,26 @@ MARK_LOG = T.StructType(
     ]
 )
 
+RUN_LOG = T.StructType(
+    [
+        T.StructField("log", T.StringType()),
+        T.StructField("item", T.StringType()),
+        T.StructField("commits", T.ArrayType(T.StructType([T.StructField("table_name", T.StringType()), *VERSION_LOG.fields]))),
+        T.StructField("marks", T.MapType(T.StringType(), T.TimestampType())),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Part:
+    """One partition of a prepared folder, to become that partition of its table or the ``whole`` of it."""
+
+    table: str
+    path: str
+    column: str
+    value: str
+    whole: bool = False
+
 
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     try:
@@ -81,6 +108,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self._logs: dict[str, list] = {}
         self._marks: dict[str, object] = {}
+        self._run_rows: list | None = None
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,23 +116,53 @@ class TableStore:
     def _log_path(self, name: str) -> str:
         return f"{self.table_dir(name)}/_versions"
 
+    def _runs(self) -> list:
+        """Runs that committed several tables at once."""
+        if self._run_rows is None:
+            log = read_or_none(self.spark, f"{self.root}/_runs", RUN_LOG)
+            self._run_rows = [] if log is None else log.collect()
+        return self._run_rows
+
     def _log(self, name: str) -> list:
         if name not in self._logs:
             log = read_or_none(self.spark, self._log_path(name), VERSION_LOG)
-            self._logs[name] = [] if log is None else sorted(log.collect(), key=lambda r: r["version"])
+            alone = [] if log is None else log.collect()
+            together = [c for run in self._runs() for c in run["commits"] if c["table_name"] == name]
+            self._logs[name] = sorted([*alone, *together], key=lambda r: r["version"])
         return self._logs[name]
 
+    def _append(self, rows: list[tuple], schema: T.StructType, path: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
     def current_version(self, name: str) -> int | None:
         log = self._log(name)
         return log[-1]["version"] if log else None
 
-    def _fresh_dir(self, name: str, version: int) -> str:
+    def _fresh_dir(self, name: str) -> str:
+        version = (self.current_version(name) or 0) + 1
         return f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
-    def _commit(self, name: str, version: int, path: str, column: str | None, parts: list[str] | None) -> None:
-        row = self.spark.createDataFrame([(version, _now(), path, column, parts)], VERSION_LOG)
-        row.coalesce(1).write.mode("append").parquet(self._log_path(name))
-        self._log(name).append(row.first())
+    def _commit(self, name: str, path: str | None, column: str | None = None, parts: list[str] | None = None,
+                emptied: list[str] | None = None) -> int:
+        version = (self.current_version(name) or 0) + 1
+        entry = (version, _now(), path, column, parts, emptied)
+        self._append([entry], VERSION_LOG, self._log_path(name))
+        self._log(name).append(dict(zip(VERSION_LOG.names, entry)))
+        return version
+
+    def commit_run(self, log: str, item: str, parts: list[Part], marks: dict[str, dt.datetime | None]) -> None:
+        """Make prepared parts of several tables current, advance marks and record ``item`` as done, all or nothing."""
+        commits = []
+        for part in parts:
+            whole = f"{part.path}/{part.column}={part.value}"
+            entry = (whole, None, None, None) if part.whole else (part.path, part.column, [part.value], [])
+            commits.append((part.table, (self.current_version(part.table) or 0) + 1, _now(), *entry))
+        reached = {name: mark for name, mark in marks.items() if mark is not None}
+        self._append([(log, item, commits, reached)], RUN_LOG, f"{self.root}/_runs")
+        for table, *entry in commits:
+            self._log(table).append(dict(zip(VERSION_LOG.names, entry)))
+        self._runs().append({"log": log, "item": item, "commits": [], "marks": reached})
+        self._marks.clear()
 
     def read_version(self, name: str, version: int) -> DataFrame:
         """A committed full version of a table (for comparing before and after)."""
@@ -115,14 +173,13 @@ class TableStore:
         """The current table, or None when it was never committed.
 
         Each partition comes from the newest version holding it. Pass the
-        schema for tables that may be empty and partitioned (no file then
-        carries one).
+        schema for tables that may be empty (no file then carries one).
         """
         log = self._log(name)
         if not log:
             return None
         base = None
-        owners: dict[str, str] = {}
+        owners: dict[str, str | None] = {}
         column = None
         for entry in log:
             if entry["partitions"] is None:
@@ -130,7 +187,7 @@ class TableStore:
             else:
                 column = entry["partition_column"]
                 for p in entry["partitions"]:
-                    owners[p] = entry["path"]
+                    owners[p] = None if p in (entry["emptied"] or ()) else entry["path"]
 
         def reader(without: str | None = None):
             if schema is None:
@@ -143,11 +200,11 @@ class TableStore:
             base_df = reader().parquet(base)
             if owners:
                 base_df = base_df.where(~F.col(column).cast("string").isin(list(owners)))
-        if not owners:
-            return base_df
+        leaves = [f"{path}/{column}={value}" for value, path in owners.items() if path is not None]
+        if not leaves:
+            return base_df if base_df is not None else self.spark.createDataFrame([], schema)
         # All partitions owned by partial versions in one scan of their leaf
         # folders; the partition value is restored from each file's path.
-        leaves = [f"{path}/{column}={value}" for value, path in owners.items()]
         if schema is not None and column in schema.fieldNames():
             col_type = schema[column].dataType
         elif base_df is not None:
@@ -163,18 +220,21 @@ class TableStore:
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the table's next full version, then make it current."""
-        current = self.current_version(name)
-        version = 1 if current is None else current + 1
-        path = self._fresh_dir(name, version)
+        path = self._fresh_dir(name)
         writer = _rebalanced(df, partition_by).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._commit(name, version, path, None, None)
-        return version
+        return self._commit(name, path)
+
+    def prepare(self, name: str, df: DataFrame, column: str) -> str:
+        """Write ``df`` partitioned by ``column`` to a folder that no reader sees before a commit; return the folder."""
+        path = self._fresh_dir(name)
+        _rebalanced(df, [column]).write.mode("errorifexists").partitionBy(column).parquet(path)
+        return path
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Make the partitions present in ``df`` hold exactly its rows; others stay.
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str], also: list[str] = ()) -> None:
+        """Make the partitions present in ``df``, and those in ``also``, hold exactly its rows; others stay.
 
         The rows go to a fresh folder listed as the new owner of those
         partitions. ``df`` should be materialized (checkpointed): its partition
@@ -184,13 +244,11 @@ class TableStore:
             self.publish(name, df, partition_by)
             return
         (column,) = partition_by
-        values = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
-        if not values:
-            return
-        version = self.current_version(name) + 1
-        path = self._fresh_dir(name, version)
-        _rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(column).parquet(path)
-        self._commit(name, version, path, column, sorted(values))
+        held = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+        emptied = sorted({*also} - {*held})
+        if held or emptied:
+            path = self.prepare(name, df, column) if held else None
+            self._commit(name, path, column, sorted([*held, *emptied]), emptied)
 
     def partial_versions(self, name: str) -> int:
         """Partial versions since the last full one."""
@@ -209,7 +267,8 @@ class TableStore:
         """The highest committed mark of a feed, or None."""
         if name not in self._marks:
             log = read_or_none(self.spark, f"{self.root}/_marks/{name}", MARK_LOG)
-            self._marks[name] = None if log is None else log.agg(F.max("mark")).first()[0]
+            marks = [None if log is None else log.agg(F.max("mark")).first()[0], *(run["marks"].get(name) for run in self._runs())]
+            self._marks[name] = max((m for m in marks if m is not None), default=None)
         return self._marks[name]
 
     def advance_mark(self, name: str, mark) -> None:
@@ -224,9 +283,8 @@ class TableStore:
     def done(self, log: str) -> set[str]:
         """Names recorded in a progress log (for resumable loops)."""
         df = read_or_none(self.spark, f"{self.root}/_progress/{log}")
-        if df is None:
-            return set()
-        return {r[0] for r in df.select("item").collect()}
+        alone = set() if df is None else {r[0] for r in df.select("item").collect()}
+        return alone | {run["item"] for run in self._runs() if run["log"] == log}
 
     def record_done(self, log: str, item: str) -> None:
         self.spark.createDataFrame([(item,)], "item string").coalesce(1).write.mode("append").parquet(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmart import schemas as S
 from snapmart.operators.staging import stg_prices, stg_sentiment
-from snapmart.plans import jobs
+from snapmart.plans import backfill, jobs
 from snapmart.plans.star import Star
 from snapmart.sources import tables
 from snapmart.sources.storage import TableStore
@@ -91,13 +91,37 @@ def test_backfill_by_day_equals_full_and_resumes(spark, scratch):
     store.record_done("backfill_days", "2024-01-01")  # as if a first run stopped after day one...
     jobs.incremental_run(store, jobs.rows_before(tables.clean_prices(spark, root), "2024-01-02"),
                          jobs.rows_before(tables.clean_sentiment(spark, root), "2024-01-02"))
-    out = jobs.daily_backfill_replay(spark, root, w)
+    out = backfill.daily_backfill_replay(spark, root, w)
     star = Star.from_staging(spark, root)
     assert {r["table_name"]: r["row_count"] for r in out.collect()} == {n: d.count() for n, d in star.tables().items()}
     _same_tables(TableStore(spark, w), star)
     assert TableStore(spark, w).done("backfill_days") == {"2024-01-01", "2024-01-02", "2024-01-03"}
 
 
+def test_every_backfill_run_equals_a_full_build_so_far(spark, scratch, monkeypatch):
+    prices = [price_row(f"2024-01-0{d} {h:02d}:00:00", c, d * 10 + h, d, h) for d in (2, 3, 5) for h in (1, 13) for c in ("a", f"b{d}")]
+    prices += [price_row("2024-01-04 09:00:00", None, 1), price_row("2024-01-05 02:00:00", "a", 9, 9, 9, name="renamed")]
+    sent = [sent_row(f"2024-01-0{d} 01:00:01", 20 + d, "Fear", f"2024-01-0{1 + d // 2} 00:00:00") for d in (1, 2, 3, 6)]
+    root = write_root(spark, f"{scratch}/in", prices_df(spark, prices), sentiment_df(spark, sent))
+    clean = tables.clean_prices(spark, root), tables.clean_sentiment(spark, root)
+    commit, seen = backfill.commit_run, []
+
+    def commit_and_compare(store, folders, day):
+        if day.day.day == 5 and 5 not in seen:
+            seen.append(5)
+            raise RuntimeError("stopped before the fifth")
+        commit(store, folders, day)
+        end = f"2024-01-0{day.day.day + 1}"
+        _same_tables(TableStore(spark, f"{scratch}/w"), Star(*(jobs.rows_before(rows, end) for rows in clean)))
+        seen.append(day.day.day)
+
+    monkeypatch.setattr(backfill, "commit_run", commit_and_compare)
+    with pytest.raises(RuntimeError):
+        backfill.daily_backfill_replay(spark, root, f"{scratch}/w")
+    backfill.daily_backfill_replay(spark, root, f"{scratch}/w")
+    assert seen == [1, 2, 3, 4, 5, 5, 6]
+
+
 def test_empty_star_tables_and_sql_views(spark, sf0001, scratch):
     store = TableStore(spark, f"{scratch}/w")
     jobs.create_warehouse_tables(store)
