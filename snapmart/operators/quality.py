@@ -8,8 +8,9 @@ plan, and the other functions return the failing rows themselves.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -93,6 +94,36 @@ def quality_report(models: dict[str, DataFrame], only: list[str] | None = None)
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
+def partition_failures(model: str, rows: DataFrame, part: str) -> DataFrame:
+    """Not-null and unique failures of one model in each partition: (part, model, column_name, check_name, failures).
+
+    They add up to the model's own failures where equal keys always lie in one
+    partition, as keys that begin with or hash a fetch time do in fetch dates.
+    """
+    models = {model: rows}
+    nulls = _declared("not_null", models, None)
+    counts = rows.groupBy(part).agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(nulls)])
+    out = counts.select(part, F.inline(F.array(*[F.struct(*_row(model, c.column, "not_null", F.col(f"n{i}"))) for i, c in enumerate(nulls)])))
+    for c in _declared("unique", models, None):
+        repeated = rows.where(F.col(c.column).isNotNull()).groupBy(part, c.column).agg(F.count("*").alias("n")) \
+            .groupBy(part).agg(F.count_if(F.col("n") >= 2).alias("n"))
+        out = out.unionByName(repeated.select(part, *_row(model, c.column, "unique", F.col("n"))))
+    return out
+
+
+def complete_report(spark: SparkSession, failures: DataFrame) -> DataFrame:
+    """One row per declared check from partial counts (model, column_name, check_name, failures), 0 where there are none."""
+    keys = ["model", "column_name", "check_name"]
+    declared = spark.createDataFrame([(c.model, c.column, c.kind) for c in CHECKS], ", ".join(f"{k} string" for k in keys))
+    total = failures.groupBy(*keys).agg(F.sum("failures").alias("failures"))
+    out = declared.join(total, keys, "left").withColumn("failures", F.coalesce("failures", F.lit(0)).cast("long"))
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
 def duplicate_values(model: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value of ``column`` occurring in two or more rows, with its count."""
     return (

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import session
-from snapmart.plans import backfill, jobs
+from snapmart.operators import reconcile
+from snapmart.plans import backfill, jobs, reprocess
 from snapmart.sources import feeds, landing, tables
 
 
@@ -74,6 +75,10 @@ def landing_file_batch(spark: SparkSession, root: str, feed: str = "prices", n:
     return landing.file_batch(_objects(spark, root), feed, n)
 
 
+def landing_staging_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.staging_reconcile(_objects(spark, root), tables.raw_prices(spark, root), tables.raw_sentiment(spark, root))
+
+
 # Jobs, each in its own run folder.
 
 def feed_capture_to_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -130,3 +135,7 @@ def hourly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
         spark, _responses(spark, root), _objects(spark, root),
         f"{run}/landing", f"{run}/staging", f"{run}/warehouse", base_roots=[root],
     )
+
+
+def landing_reprocess_run(spark: SparkSession, root: str) -> DataFrame:
+    return reprocess.landing_reprocess_run(spark, _objects(spark, root), root, session.new_run_dir(spark, "reprocess"))

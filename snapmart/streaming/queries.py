@@ -20,6 +20,7 @@ from snapmart.operators.marts import PRICE_ROW_ORDER
 from snapmart.operators.staging import stg_prices
 from snapmart.plans import jobs
 from snapmart.sources.storage import TableStore
+from snapmart.streaming.checks import StreamChecks
 from snapmart.streaming.sources import split_feeds
 from snapmart.streaming.star import StreamStar
 
@@ -165,3 +166,16 @@ def stream_sentiment_asof(feeds: DataFrame, store: TableStore, checkpoint: str,
         star.refresh_sentiment_asof(tolerance)
 
     return star_stream_refresh(feeds, store, checkpoint, trigger_once, asof)
+
+
+def stream_quality_checks(feeds: DataFrame, store: TableStore, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """The declared checks kept current on the streamed star: all results are recorded after each micro-batch."""
+    star = StreamStar(store)
+    checks = StreamChecks(star)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        raw_p, raw_s = (rows.checkpoint(eager=True) for rows in split_feeds(batch))
+        star.apply(raw_p, raw_s, _now())
+        checks.apply(batch_id, raw_p, raw_s)
+
+    return _start(feeds, checkpoint, apply, trigger_once)
