@@ -12,7 +12,13 @@ def billions(c: str | Column) -> Column:
     return col / F.lit(1e9)
 
 
-def display_round(c: str | Column, digits: int) -> Column:
-    """Half-to-even rounding for display only; reports themselves stay unrounded."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.bround(col, digits)
+def rounded_text(c: str | Column, digits: int, suffix: str = "") -> Column:
+    """A number as text with so many decimals, for display only; reports themselves stay unrounded.
+
+    The exact value decides, a half going to the even digit, and a negative one
+    keeps its minus sign even where only zeros are left. Spark's own formats
+    round the shortest decimal text of a number instead, so a Python function
+    does it; use it on the few rows that are shown.
+    """
+    shown = F.udf(lambda x: None if x is None else f"{x:.{digits}f}{suffix}", "string")
+    return shown(F.col(c) if isinstance(c, str) else c)

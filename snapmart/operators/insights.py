@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapmart.functions.display import billions, rounded_text
+
 
 
 def market_cap_order() -> list:
@@ -141,3 +143,22 @@ def insight_summary(report: DataFrame) -> DataFrame:
         F.avg("avg_price_change").alias("mean_price_change"),
         F.count("*").alias("n_rows"),
     ).where(F.col("n_rows") > 0)
+
+
+def insight_report_display(top_coins: DataFrame, summary: DataFrame) -> DataFrame:
+    """The report as readers see it: (section, position, label, value, text).
+
+    Top coins show their market cap in billions. The sentiment lines add the
+    value as text, rounded for reading, while ``value`` stays as it is.
+    """
+    coins = top_coins.select(F.lit("top_coins").alias("section"), F.col("rank").alias("position"), F.col("name").alias("label"),
+                             billions("market_cap").alias("value"), F.lit(None).cast("string").alias("text"))
+    lines = [
+        ("Average sentiment", F.col("mean_sentiment"), rounded_text("mean_sentiment", 0)),
+        ("Sentiment classification", F.lit(None).cast("double"), F.col("modal_classification")),
+        ("Average 24h price change", F.col("mean_price_change"), rounded_text("mean_price_change", 2, "%")),
+    ]
+    for position, (label, value, text) in enumerate(lines, 1):
+        coins = coins.unionByName(summary.select(F.lit("sentiment").alias("section"), F.lit(position).cast("long").alias("position"),
+                                                 F.lit(label).alias("label"), value.alias("value"), text.alias("text")))
+    return coins

@@ -298,6 +298,27 @@ def quality_checks_run(spark: SparkSession, staging_root: tables.Roots, warehous
     return results
 
 
+def single_model_refresh(
+    spark: SparkSession, staging_root: tables.Roots, warehouse_root: str, model: str = PRICE_FACT, as_of=None,
+) -> DataFrame:
+    """Store one star table anew from all of staging and run its checks against the tables as stored.
+
+    The other tables keep their rows. A fact refreshed alone may therefore name
+    coins or fetch times that an older dimension lacks: its relationship checks
+    report such rows, which stay. The staging views always show all rows.
+    """
+    known = {c.model for c in quality.CHECKS}
+    if model not in known:
+        raise ValueError(f"{model} is none of {sorted(known)}")
+    session.configure(spark)
+    store = TableStore(spark, warehouse_root)
+    star = Star(tables.clean_prices(spark, staging_root), tables.clean_sentiment(spark, staging_root), as_of)
+    if model in S.STAR_TABLES:
+        rows = gate_required(star.tables()[model], S.STAR_TABLES[model])
+        store.publish(model, *((dated(rows), [DATE_PARTITION]) if model in DATED_TABLES else (rows,)))
+    return quality.quality_report({"stg_prices": star.prices, "stg_sentiment": star.sentiment, **read_star(store)}, only=[model])
+
+
 def market_insights_run(spark: SparkSession, warehouse_root: str, k: int = 10) -> DataFrame:
     """Write top coins, leaders' price trends and sentiment against price; return the summary."""
     session.configure(spark)

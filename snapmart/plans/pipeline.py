@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import session
-from snapmart.operators import reconcile
-from snapmart.plans import backfill, jobs, reprocess
+from snapmart.operators import flow, reconcile
+from snapmart.plans import backfill, dashboard, jobs, reprocess
+from snapmart.plans.star import Star
 from snapmart.sources import feeds, landing, tables
+from snapmart.sources.storage import TableStore
 
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +81,10 @@ def landing_staging_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.staging_reconcile(_objects(spark, root), tables.raw_prices(spark, root), tables.raw_sentiment(spark, root))
 
 
+def feed_flow_hourly(spark: SparkSession, root: str) -> DataFrame:
+    return flow.feed_flow_hourly(_responses(spark, root), _objects(spark, root), tables.raw_prices(spark, root), tables.raw_sentiment(spark, root))
+
+
 # Jobs, each in its own run folder.
 
 def feed_capture_to_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -139,3 +145,22 @@ def hourly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_reprocess_run(spark: SparkSession, root: str) -> DataFrame:
     return reprocess.landing_reprocess_run(spark, _objects(spark, root), root, session.new_run_dir(spark, "reprocess"))
+
+
+def single_model_refresh(spark: SparkSession, root: str, model: str = jobs.PRICE_FACT, cutoff: str = "2024-01-20 00:00:00") -> DataFrame:
+    """Store the star of rows before ``cutoff``, then refresh one model of it from all rows."""
+    session.configure(spark)
+    warehouse = session.new_run_dir(spark, "star")
+    older = (jobs.rows_before(rows, cutoff) for rows in (tables.clean_prices(spark, root), tables.clean_sentiment(spark, root)))
+    jobs.build_star(TableStore(spark, warehouse), Star(*older))
+    return jobs.single_model_refresh(spark, root, warehouse, model)
+
+
+def dashboard_cache_refresh(spark: SparkSession, root: str, cutoff: str = "2024-01-20 00:00:00") -> DataFrame:
+    """Store the price table of rows before ``cutoff``, then refresh it with the later ones."""
+    session.configure(spark)
+    store = TableStore(spark, session.new_run_dir(spark, "dashboard"))
+    prices = tables.clean_prices(spark, root)
+    for rows in (jobs.rows_before(prices, cutoff), prices):
+        dashboard.refresh_dashboard(store, rows)
+    return dashboard.read_dashboard(store)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmart import session
-from snapmart.operators import diagnostics, history, insights, marts, metrics, quality, staging
+from snapmart.operators import daily_forecast, diagnostics, history, insights, marts, metrics, quality, staging
 from snapmart.plans.star import Star
 from snapmart.sources import tables
 
@@ -108,6 +108,10 @@ def insight_summary(spark: SparkSession, root: str) -> DataFrame:
     return insights.insight_summary(sentiment_vs_price(spark, root))
 
 
+def insight_report_display(spark: SparkSession, root: str) -> DataFrame:
+    return insights.insight_report_display(top_coins_by_market_cap(spark, root), insight_summary(spark, root))
+
+
 # Market and feed metrics.
 
 def market_dominance(spark: SparkSession, root: str) -> DataFrame:
@@ -222,3 +226,7 @@ def price_move_forecast(spark: SparkSession, root: str) -> DataFrame:
 
     s = _star(spark, root)
     return forecast.price_move_forecast(s.snapshot_rows, s.sentiment)
+
+
+def next_day_forecast(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return daily_forecast.next_day_forecast(_star(spark, root).snapshot_rows, days)
