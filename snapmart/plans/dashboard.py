@@ -13,9 +13,15 @@ TABLE = "price_intervals"
 SOURCES = "price_interval_sources"
 DATE = "fetch_date"
 INTERVAL_SECONDS = 900
-SCHEMA = T.StructType.fromDDL(
-    "coin_id string, interval_start timestamp, open_price double, high_price double, low_price double, close_price double, "
-    "market_cap double, total_volume double, snapshots long")
+MEASURES = ["open_price", "high_price", "low_price", "close_price", "market_cap", "total_volume"]
+SCHEMA = T.StructType(
+    [
+        T.StructField("coin_id", T.StringType()),
+        T.StructField("interval_start", T.TimestampType()),
+        *[T.StructField(m, T.DoubleType()) for m in MEASURES],
+        T.StructField("snapshots", T.LongType()),
+    ]
+)
 
 
 def price_intervals(prices: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
