@@ -16,7 +16,7 @@ NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # Integer text: optional sign and digits only.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # ISO-8601 date, with an optional time and zone.
-ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
 # Seconds of the first and last instant of the years 1 to 9999.
 EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
 

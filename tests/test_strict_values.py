@@ -27,12 +27,12 @@ def test_json_is_exactly_one_value(spark):
 
 def test_clocks(spark):
     rows = spark.createDataFrame([(t,) for t in ['"12:00"', '"2024"', '"2024-01-02T03:04:05.678Z"', '"2024-01-02T03:04:05+01:00"', "1704164645",
-                                                 "1704164645000000", '"x"']], "t string")
+                                                 "1704164645000000", '"x"', '"2024-01-02T03:04:05+01"', '"2024-01-02T03:04:05-0130"']], "t string")
     v = J.parse("t")
     got = [tuple(r) for r in rows.select(J.as_iso_timestamp(v), J.as_epoch_timestamp(v)).collect()]
     none = (None, None)
     assert got == [none, (None, dt.datetime(1970, 1, 1, 0, 33, 44)), (dt.datetime(2024, 1, 2, 3, 4, 5, 678000), None), (dt.datetime(2024, 1, 2, 2, 4, 5), None),
-                   (None, dt.datetime(2024, 1, 2, 3, 4, 5)), none, none]
+                   (None, dt.datetime(2024, 1, 2, 3, 4, 5)), none, none, (dt.datetime(2024, 1, 2, 2, 4, 5), None), (dt.datetime(2024, 1, 2, 4, 34, 5), None)]
 
 
 @pytest.mark.parametrize("scale", [3e-20, 1.0, 1e12])
