@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapmart.llm.batches import by_bytes
 from snapmart.llm.text import as_bytes
@@ -69,7 +70,6 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 SPAN = pa.struct([("first", pa.int64()), ("end", pa.int64())])
-RESULTS = "n_words long, spans array<struct<first: long, end: long>>, items array<string>"
 
 
 def _searching(items, window: int):
@@ -117,11 +117,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.array().cast("array<struct<first: long, end: long>>").alias("spans"),
                         F.array().cast("array<string>").alias("items"))
-    id_type = docs.select(F.col(id_col).alias("id")).schema["id"].dataType.simpleString()
+    # A schema object rather than a text, as the id may be a whole row with columns of any name.
+    results = T.StructType([T.StructField(f.name, f.dataType) for f in found.schema.fields])
     for block in range(max(1, blocks)):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(max(1, blocks))) == block).collect()
         shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in part])
-        found = found.mapInArrow(_searching(shared, window), f"id {id_type}, text string, {RESULTS}")
+        found = found.mapInArrow(_searching(shared, window), results)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["first"])
     found = found.withColumn("n_hit", n_hit)
     contaminated = (F.col("n_hit") > 0) & (F.col("n_hit") * HIT_SHARE >= F.col("n_words"))
@@ -131,5 +132,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs``, all columns, that are not contaminated."""
-    judged = find_contamination(docs.withColumn("_row", F.struct(*docs.columns)), benchmark, "_row", text_col, **options)
+    judged = find_contamination(docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text")), benchmark, "_row", "_text", **options)
     return judged.where(~F.col("contaminated")).select("_row.*")

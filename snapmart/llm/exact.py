@@ -54,10 +54,10 @@ def text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, that ``text_groups`` keeps: one for each distinct text."""
-    key = lambda digest: F.concat_ws(":", F.col(id_col).cast("string"), digest)
-    kept = text_groups(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")).alias("_key"))
-    marked = docs.withColumn("_key", key(F.sha2(one_spaced(F.col(text_col)), 256)))
+    key = lambda digest: F.concat_ws(":", F.col(id_col).cast("string"), digest).alias("key")
+    kept = text_groups(docs, id_col, text_col).where("kept").select(key(F.col("text_sha256")))
+    # Each row travels as one value, so no column of it can clash with the key.
+    rows = docs.select(F.struct("*").alias("row"), key(F.sha2(one_spaced(F.col(text_col)), 256)))
     # Repeated rows share id and text, so each of them is found; one is enough. The join has already brought them together.
-    first = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
-    found = marked.join(kept, "_key", "left_semi").withColumn("_nth", first).where("_nth = 1")
-    return found.drop("_key", "_nth")
+    first = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+    return rows.join(kept, "key", "left_semi").withColumn("nth", first).where("nth = 1").select("row.*")

@@ -82,5 +82,5 @@ def mix_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs``, all columns, as often as ``mix_counts`` takes it."""
-    counted = mix_counts(docs.withColumn("_row", F.struct(*docs.columns)), keep=["_row"], **options)
+    counted = mix_counts(docs.withColumn("_row", F.struct("*")), keep=["_row"], **options)
     return counted.where("copies > 0").select("_row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_row.*")

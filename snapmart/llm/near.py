@@ -184,5 +184,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = near_groups(docs, id_col, text_col).where("component IS NOT NULL").withColumnRenamed(id_col, "_id")
     keeper = groups.groupBy("component").agg(F.min(F.struct(F.col("_id").isNull(), "_id", "place")).alias("keeper"))
     going = groups.join(keeper, "component").where(F.col("place") != F.col("keeper.place")).select("_id", "place").distinct()
-    marked = docs.withColumn("_place", F.xxhash64(id_col, text_col))
-    return marked.join(going, (F.col("_place") == F.col("place")) & F.col(id_col).eqNullSafe(F.col("_id")), "left_anti").drop("_place")
+    # Each row travels as one value, so no column of it can clash with those compared here.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(id_col, text_col).alias("row_place"))
+    same = (F.col("row_place") == F.col("place")) & F.col("row_id").eqNullSafe(F.col("_id"))
+    return rows.join(going, same, "left_anti").select("row.*")
