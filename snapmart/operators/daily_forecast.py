@@ -65,16 +65,13 @@ def next_day_forecast(rows: DataFrame, days: int = 7) -> DataFrame:
     volatility so far gets the usual one of all coins, or 0 where there is none.
     """
     history = with_history(daily_values(rows)).checkpoint()
-    dates = history.select("date").distinct().orderBy(F.desc("date")).limit(days)
-    dates = dates.unionByName(history.agg(F.date_add(F.max("date"), 1).alias("date")).where("date IS NOT NULL"))
-    slopes = learned_slopes(history)
-    # The newest day with rows before each forecast date brings its slopes.
-    known = dates.select(F.col("date").alias("forecast_date")).join(F.broadcast(slopes), F.col("date") < F.col("forecast_date")) \
-        .groupBy("forecast_date").agg(F.max_by(F.struct("price_slope", "volatility_slope", "usual_level"), "date").alias("s"))
-    listed = known.agg(F.collect_list(F.struct("forecast_date", "s.*")).alias("forecasts"))
+    # What was learned up to a day serves the next day with rows, or the day after the newest one.
+    serves = F.coalesce(F.lead("date").over(Window.orderBy("date")), F.date_add("date", 1))
+    known = learned_slopes(history).withColumn("forecast_date", serves).drop("date").orderBy(F.desc("forecast_date")).limit(days + 1)
+    forecasts = known.agg(F.collect_list(F.struct("forecast_date", "price_slope", "volatility_slope", "usual_level"))).scalar()
     # A coin's latest day before a forecast date is the one whose next day isn't before it.
     stands = F.filter("forecasts", lambda f: (f["forecast_date"] > F.col("date")) & (F.col("next_date").isNull() | (f["forecast_date"] <= F.col("next_date"))))
-    latest = history.select("coin_id", "date", "next_date", "price", "move", "latest", "mean").join(F.broadcast(listed)) \
+    latest = history.select("coin_id", "date", "next_date", "price", "move", "latest", "mean").withColumn("forecasts", forecasts) \
         .select("coin_id", "price", "move", "latest", "mean", F.inline(stands))
     price = F.greatest(F.lit(0.0), F.col("price") * F.exp(F.col("price_slope") * F.coalesce("move", F.lit(0.0))))
     level = F.coalesce(F.col("mean") + F.col("volatility_slope") * (F.col("latest") - F.col("mean")), F.col("usual_level"))
