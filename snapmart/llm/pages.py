@@ -28,10 +28,12 @@ LEAST_COST = 0.01
 BATCH_BYTES = 8_000_000
 
 # Comments and elements whose content is not page text run to their end tag, or to the end of the page.
+# A quote opens a value only after an equals sign; the value then runs to the closing quote, angle brackets included.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|math|object|canvas)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9]*)(?P<attributes>(?:[^>\"']|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*)(?:>|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg|object|canvas|annotation(?:-xml)?)(?![^\s/>])"
+    r".*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
@@ -45,11 +47,16 @@ NESTED = frozenset("""article aside blockquote body button details dialog div dl
     ol search section select span table ul""".split())
 EXTRAS = frozenset("aside button dialog footer form menu nav search select".split())
 CONTENT = frozenset(["article", "main"])
-# Words in an element's class, id or role that mark it as no part of the article.
+# Parts that an element around a whole page or article holds, but a menu, notice or form does not.
+PAGE_PARTS = CONTENT | {"footer", "header", "nav"}
+# A class, id or role made of these words, alone or with the general ones below, marks an element as no part of the article.
 EXTRA_NAMES = frozenset("""ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent
     contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notification pager
     pagination popup promo promotion recommended related replies search share sharing sidebar signup social sponsor sponsored
     subscribe toolbar widget""".split())
+GENERAL_NAMES = frozenset("""area articles bar block bottom box button buttons container content form icons inner item items left link links list
+    main media message outer page post posts primary right secondary section site slot top unit widgets wrap wrapper""".split())
+READER_NAMES = frozenset("comment comments disqus replies".split())
 
 
 class Block(NamedTuple):
@@ -65,29 +72,57 @@ class Block(NamedTuple):
     extra: bool
 
 
-def _is_extra(name: str, attributes: str, inside: bool) -> bool:
-    if name in EXTRAS or name == "header" and not inside:
-        return True
-    if name in ("html", "body", "main") or not attributes:
-        return False
-    words = {w.lower() for found in NAMES.findall(attributes) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", "".join(found))}
-    return bool(words & EXTRA_NAMES) or "header" in words and not inside or bool(HIDDEN.search(attributes))
+# How surely an element is no part of the article: its looks may deceive, a menu or reader comment is never one.
+LOOKS, SURELY = 1, 2
 
 
-def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
-    """The page's blocks in order, and its tags as (token number, name; an end tag's starts with a slash)."""
+def _extra(name: str, attributes: str, inside: bool) -> int:
+    if name == "form":
+        return LOOKS
+    if name in EXTRAS or name == "header" and not inside:
+        return SURELY
+    if name in ("html", "body", "main") or not attributes:
+        return 0
+    level = LOOKS if HIDDEN.search(attributes) else 0
+    for one in " ".join("".join(found) for found in NAMES.findall(attributes)).split():
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", one)}
+        telling = words & EXTRA_NAMES or words & {"header"} and not inside
+        if telling and words <= EXTRA_NAMES | GENERAL_NAMES | {"header"}:
+            level = max(level, SURELY if words & READER_NAMES else LOOKS)
+    return level
+
+
+def parse(html: str, frames: frozenset[int] = frozenset()) -> tuple[list[Block], list[tuple[int, str]]]:
+    """The page's blocks in order, and its tags as (token number, name; an end tag's starts with a slash).
+
+    An element that holds most of the text and other parts of a page frames the
+    article, whatever its class: where every content element would be an extra,
+    the page is read again with the token numbers of such elements as ``frames``.
+    """
     blocks: list[Block] = []
     tags: list[tuple[int, str]] = []
-    stack: list[tuple[str, int, bool, int]] = []  # name, home, extra, token number
+    stack: list[tuple[str, int, int, int, int, int]] = []  # name, home, extra, token number, words and parts before it
     open_now: Counter[str] = Counter()
     pieces: list[str] = []
-    home, extra, at, last = 0, False, 0, 0
+    held: dict[int, int] = {}  # words in each element that looks like an extra and holds parts of a page
+    home, extra, at, last, words, parts = 0, 0, 0, 0, 0, 0
 
     def end_block() -> None:
+        nonlocal words
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append(Block(at, text.count(" ") + 1, text, home, extra))
+            blocks.append(Block(at, text.count(" ") + 1, text, home, extra > 0))
+            words += blocks[-1].words if extra < SURELY else 0
+
+    def close() -> str:
+        nonlocal home, extra
+        name, _, level, opened, words_before, parts_before = stack.pop()
+        open_now[name] -= 1
+        if level == LOOKS and parts > parts_before:
+            held[opened] = words - words_before
+        home, extra = stack[-1][1:3] if stack else (0, 0)
+        return name
 
     for token in TOKEN.finditer(html):
         if token.start() > last:
@@ -106,19 +141,24 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
         if name not in NESTED:
             continue
         if not token["end"]:
-            extra = extra or _is_extra(name, token["attributes"], home > 0)
+            before = parts
+            parts += name in PAGE_PARTS
+            extra = max(extra, 0 if at in frames else _extra(name, token["attributes"], home > 0))
             if name in CONTENT and not home:
                 home = 1 + (stack[-1][3] if stack else 0)  # by the element around it
-            stack.append((name, home, extra, at))
+            stack.append((name, home, extra, at, words, before))
             open_now[name] += 1
         elif open_now[name]:
-            closed = ""
-            while closed != name:
-                closed = stack.pop()[0]
-                open_now[closed] -= 1
-            _, home, extra, _ = stack[-1] if stack else ("", 0, False, 0)
+            while close() != name:
+                pass
     pieces.append(unescape(html[last:]))
     end_block()
+    while stack:
+        close()
+    if held and not frames and not any(b.home and not b.extra for b in blocks):
+        frames = frozenset(opened for opened, inside in held.items() if 2 * inside > words)
+        if frames:
+            return parse(html, frames)
     return blocks, tags
 
 
@@ -170,15 +210,15 @@ def learn_tag_costs(pages: DataFrame, html_col: str = "html", most: int = LABELL
 
     Pages are chosen by a hash of their text, so reruns agree. A tag's cost is
     the logarithm of how much oftener it stands outside the article. Without
-    labelled pages every tag costs the same small amount.
+    labelled pages every tag costs the same small amount. The table of costs is
+    as small as the sample: it has one row for each tag name found there.
     """
     marked = pages.select(F.col(html_col).alias("html")).where(F.contains(F.lower("html"), F.lit("<article")))
     share = min(1.0, most / max(1, marked.count()))
     sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(1 << 20)) < int(share * (1 << 20)))
     counts = sample.mapInArrow(_count_tags, "tag string, inside long, outside long").groupBy("tag") \
         .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    common = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "tag").limit(1000).collect()  # pages may invent tags
-    return {r.tag: max(LEAST_COST, math.log((r.outside + 1) / (r.inside + 1))) for r in common}
+    return {r.tag: max(LEAST_COST, math.log((r.outside + 1) / (r.inside + 1))) for r in counts.collect()}
 
 
 def extract_main_text(pages: DataFrame, costs: dict[str, float], columns: list[str], html_col: str = "html") -> DataFrame:

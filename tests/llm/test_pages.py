@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from html import unescape
 
@@ -38,6 +39,40 @@ def test_region_without_marked_article():
     assert pages.main_text(page, COSTS) == "Head\n\n" + ("Some longer text. " * 9).strip() + "\n\nShort."
 
 
+def test_class_names_that_only_look_like_extras():
+    story = ("Some longer text. " * 9).strip()
+    framed = ['<div class="content no-sidebar"><article><p>{}</p></article></div>', '<article class="post category-social"><p>{}</p></article>',
+              '<div class="widget"><article><p>{}</p><div class="share-buttons">Share</div></article></div>',
+              '<form id="page"><header>Site</header><div><p>{}</p></div><footer>End</footer></form>',
+              '<div hidden><main><p>{}</p></main></div>', '<article class="social"><p>{}</p></article>']
+    for frame in framed:
+        assert pages.main_text(f"<body>{MENU}{frame.format(story)}{MENU}</body>", COSTS) == story, frame
+
+
+def test_comments_and_forms_stay_out_without_an_article():
+    text = "Some longer text. " * 9
+    assert pages.main_text(f'<div class="comments"><article><p>{text}</p></article></div>', COSTS) == ""
+    assert pages.main_text(f"<form><p>{text}</p></form>", COSTS) == ""
+
+
+def test_brackets_in_attributes_formulas_and_custom_elements():
+    page = """<article><p>See <a title="a > b" href='<x>'>this link</a>, it's <b it's>so</b>.</p><title-bar>Bar</title-bar>
+      <p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation encoding="t">x = 1</annotation></math> hold.</p></article>"""
+    assert pages.main_text(page, COSTS) == "See this link, it's so.\n\nBar\n\nLet x=1 hold."
+
+
+def test_best_region_equals_brute_force():
+    chance = random.Random(5)
+    for _ in range(300):
+        order = [chance.random() < 0.5 for _ in range(chance.randrange(1, 14))]
+        blocks = [pages.Block(at, chance.randrange(1, 9), "x", 0, chance.random() < 0.2) for at, word in enumerate(order) if word]
+        tags = [(at, chance.choice(["p", "li", "a", "div"])) for at, word in enumerate(order) if not word]
+        scores = {b.at: 0 if b.extra else b.words for b in blocks} | {at: -COSTS[name] for at, name in tags}
+        sums = [sum(scores[at] for at in range(i, j)) for i in range(len(order)) for j in range(i + 1, len(order) + 1)]
+        first, last = pages.best_region(blocks, tags, COSTS)
+        assert abs(sum(scores[at] for at in range(first, last + 1)) - max(0, *sums)) < 1e-9
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain text only", "<p>cut off <b", "<article><p>a</p><p>b &am", "<!-- never closed <p>x</p>", "<script>x", "a < b > c",
             "<article>" * 2000 + "deep" + "</article>" * 2000, "<p>" + "long " * 100_000, "<a title=\"x" + "'" * 5000]
