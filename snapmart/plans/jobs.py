@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -416,6 +417,16 @@ def init_staging(spark: SparkSession, staging_root: str) -> None:
         spark.createDataFrame([], tables.INPUT_SCHEMAS[name]).write.mode("append").parquet(target)
 
 
+def quarantine_files(assessed: DataFrame, quarantine_root: str) -> None:
+    """Append the broken files of a load with their reason, except those recorded there before."""
+    broken = assessed.where(F.col("status") == "quarantined").select("file_path", "feed", "reason", "fetch_timestamp")
+    known = read_or_none(assessed.sparkSession, quarantine_root, broken.schema)
+    if known is not None:
+        same = [F.col(f"broken.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("file_path", "reason", "fetch_timestamp")]
+        broken = broken.alias("broken").join(known.alias("known"), same, "left_anti")
+    broken.write.mode("append").parquet(quarantine_root)
+
+
 def landing_to_staging_load(
     spark: SparkSession, objects: DataFrame, staging_root: str, quarantine_root: str,
     base_roots: tuple[str, ...] | list[str] = (),
@@ -427,7 +438,7 @@ def landing_to_staging_load(
     read-only staging. Files already loaded (their envelope fetch time is in
     the feed's staging table, base or appended) are skipped, so a rerun or a
     restart appends nothing twice. Broken files are written with their reason
-    to ``quarantine_root``. When ``load_log`` is given, each loaded
+    to ``quarantine_root``, once each. When ``load_log`` is given, each loaded
     file's (feed, fetch_timestamp, file_path, loaded_at) is appended there
     before its rows, for refreshes to find late fetches without scanning
     history. Returns (file_path, feed, status, rows).
@@ -454,15 +465,23 @@ def landing_to_staging_load(
         ).parquet(load_log)
     # Three independent appends to different folders, run as concurrent jobs.
     in_parallel(
-        lambda: assessed.where(F.col("status") == "quarantined")
-        .select("file_path", "feed", "reason", "fetch_timestamp")
-        .write.mode("append").parquet(quarantine_root),
+        lambda: quarantine_files(assessed, quarantine_root),
         lambda: prices.write.mode("append").parquet(tables.table_path(staging_root, "stg_prices_raw")),
         lambda: sentiment.write.mode("append").parquet(tables.table_path(staging_root, "stg_sentiment_raw")),
     )
     return landing.load_status(assessed, others)
 
 
+def captured_objects(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Files that captures have landed; none before the first accepted response has made the folder."""
+    try:
+        return landing.read_landing_objects(spark, landing_root)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], S.LANDING_FILES)
+
+
 def hourly_refresh_run(
     spark: SparkSession,
     responses: DataFrame,
@@ -480,7 +499,7 @@ def hourly_refresh_run(
     started again.
     """
     feed_capture_to_landing(spark, responses, landing_root, "capture")
-    captured = landing.read_landing_objects(spark, landing_root)
+    captured = captured_objects(spark, landing_root)
     all_objects = objects.unionByName(captured.select(*objects.columns))
     log = f"{warehouse_root}/_load_log"
     landing_to_staging_load(
@@ -498,6 +517,23 @@ def hourly_refresh_run(
     return star_counts(store)
 
 
+def warehouse_setup_run(
+    spark: SparkSession, responses: DataFrame, objects: DataFrame, landing_root: str, staging_root: str, warehouse_root: str, as_of=None,
+) -> DataFrame:
+    """First-time setup: create the staging and star tables where absent, then land, load, refresh and check.
+
+    Returns (table_name, row_count) of the two staging and four star tables; a
+    table without any rows exists and counts 0. Tables that exist keep their
+    rows, so running it again, or after a stop, ends with the same tables.
+    """
+    session.configure(spark)
+    init_staging(spark, staging_root)
+    create_warehouse_tables(TableStore(spark, warehouse_root))
+    star = hourly_refresh_run(spark, responses, objects, landing_root, staging_root, warehouse_root, as_of)
+    staging = {name: tables.read_input(spark, staging_root, name) for name in ("stg_prices_raw", "stg_sentiment_raw")}
+    return table_counts(spark, staging).unionByName(star)
+
+
 def pending_loads(store: TableStore, log: str) -> DataFrame | None:
     """Load-log entries newer than the last refresh that consumed the log.
 

@@ -143,6 +143,13 @@ def hourly_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def warehouse_setup_run(spark: SparkSession, root: str) -> DataFrame:
+    run = session.new_run_dir(spark, "setup")
+    return jobs.warehouse_setup_run(
+        spark, _responses(spark, root), _objects(spark, root), f"{run}/landing", f"{run}/staging", f"{run}/warehouse",
+    )
+
+
 def landing_reprocess_run(spark: SparkSession, root: str) -> DataFrame:
     return reprocess.landing_reprocess_run(spark, _objects(spark, root), root, session.new_run_dir(spark, "reprocess"))
 

@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmart.functions import keys as K
 from snapmart.operators.marts import PRICE_ROW_ORDER
 from snapmart.operators.staging import stg_prices
-from snapmart.plans import jobs
 from snapmart.sources.storage import TableStore
 from snapmart.streaming.checks import StreamChecks
+from snapmart.streaming.landed import StreamStaging
 from snapmart.streaming.sources import split_feeds
 from snapmart.streaming.star import StreamStar
 
@@ -47,16 +47,15 @@ def _now() -> dt.datetime:
 
 def landing_stream_load(objects: DataFrame, staging_root: str, quarantine_root: str, checkpoint: str,
                         trigger_once: bool = True, base_roots=()) -> StreamingQuery:
-    """Load landed objects into raw staging as they arrive, each file once.
+    """Load landed objects into the stored staging of ``staging_root`` as they arrive, each file once.
 
-    Each micro-batch goes through the batch loader, whose already-loaded check
-    (by envelope fetch time, over ``base_roots`` and ``staging_root``) makes a
-    replayed micro-batch append nothing.
+    However the objects arrive, the rows end equal to those that one batch load
+    over ``base_roots`` appends; read them with :class:`StreamStaging`.
     """
+    staging = StreamStaging(TableStore(objects.sparkSession, staging_root), base_roots)
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        jobs.landing_to_staging_load(
-            batch.sparkSession, batch, staging_root, quarantine_root, base_roots=base_roots
-        )
+        staging.load(batch, quarantine_root)
 
     return _start(objects, checkpoint, load, trigger_once)
 

@@ -71,3 +71,19 @@ def test_hourly_refresh_twice_ends_the_same(spark, sf0001, scratch):
     star = Star.from_staging(spark, [sf0001, f"{scratch}/stg"])
     assert second == {n: d.count() for n, d in star.tables().items()}
     assert TableStore(spark, f"{scratch}/wh").read("quality_results").count() == 23
+
+
+def test_setup_fills_all_tables_and_can_run_again(spark, sf0001, scratch):
+    inputs = [tables.read_input(spark, sf0001, name) for name in ("feed_responses", "landing_files")]
+    run = lambda: dict(map(tuple, jobs.warehouse_setup_run(spark, *inputs, f"{scratch}/land", f"{scratch}/stg", f"{scratch}/wh").collect()))
+    first = run()
+    star = Star.from_staging(spark, f"{scratch}/stg")
+    assert first == {n: d.count() for n, d in star.tables().items()} | {
+        "stg_prices_raw": tables.raw_prices(spark, f"{scratch}/stg").count(), "stg_sentiment_raw": tables.raw_sentiment(spark, f"{scratch}/stg").count()}
+    assert first["stg_prices_raw"] > 0 and run() == first
+
+
+def test_setup_without_any_input_makes_empty_tables(spark, scratch):
+    none = [spark.createDataFrame([], tables.INPUT_SCHEMAS[name]) for name in ("feed_responses", "landing_files")]
+    empty = jobs.warehouse_setup_run(spark, *none, f"{scratch}/land", f"{scratch}/stg", f"{scratch}/wh").collect()
+    assert len(empty) == 6 and not any(r.row_count for r in empty)

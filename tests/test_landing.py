@@ -142,6 +142,7 @@ def test_load_once_then_nothing_twice(spark, scratch):
     assert tables.raw_prices(spark, root).count() == 2
     second = {r["status"] for r in jobs.landing_to_staging_load(spark, df, root, f"{scratch}/q").collect()}
     assert second == {"duplicate", "already_loaded", "quarantined"}
+    assert spark.read.parquet(f"{scratch}/q").count() == 1
     assert tables.raw_prices(spark, root).count() == 2
 
 

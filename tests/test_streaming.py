@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from snapmart import schemas as S
 from snapmart.operators import history, insights, metrics
 from snapmart.plans import jobs
 from snapmart.plans.star import Star
 from snapmart.sources import tables
 from snapmart.sources.storage import TableStore, table_counts
 from snapmart.streaming import queries
+from snapmart.streaming.landed import StreamStaging
 from snapmart.streaming.sources import combined_feeds, stream_table
 from snapmart.streaming.star import StreamStar
+from tests.builders import ts
 
 
 def _rows(df, drop=()):
@@ -110,7 +115,7 @@ def test_landing_stream_equals_batch_load(spark, sf0001, scratch):
                                     f"{scratch}/sq", f"{scratch}/ck",
                                     base_roots=[sf0001])
     q.awaitTermination()
-    assert _rows(tables.raw_prices(spark, f"{scratch}/stream")) == _rows(tables.raw_prices(spark, f"{scratch}/batch"))
+    assert _rows(StreamStaging(TableStore(spark, f"{scratch}/stream")).rows("stg_prices_raw")) == _rows(tables.raw_prices(spark, f"{scratch}/batch"))
 
 
 def test_landing_folder_stream_loads_each_file_once(spark, sf0001, scratch):
@@ -125,5 +130,32 @@ def test_landing_folder_stream_loads_each_file_once(spark, sf0001, scratch):
         q = queries.landing_stream_load(stream_landing_folder(spark, f"{scratch}/land"), f"{scratch}/stg",
                                         f"{scratch}/q", f"{scratch}/ck")
         q.awaitTermination()
-    got = tables.raw_prices(spark, f"{scratch}/stg")
+    got = StreamStaging(TableStore(spark, f"{scratch}/stg")).rows("stg_prices_raw")
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_copies_of_a_file_that_arrive_apart(spark, scratch):
+    """Waves of copies made up for the test: newer, older, broken, equally old, and two files of one fetch."""
+    def body(second, *coins):
+        return json.dumps({"fetch_timestamp": f"2024-02-06T10:00:{second:02}+00:00", "data": [{"id": c, "current_price": 1} for c in coins]})
+
+    def file(bucket, name, minute, content):
+        return f"{bucket}/raw/prices/2024/02/06/10/{name}.json", len(content), ts(f"2024-02-06 11:{minute:02}:00"), content
+
+    waves = [
+        [file("b", "newer", 1, body(1, "old")), file("b", "older", 9, body(2, "new")), file("b", "broken", 1, body(3, "x")),
+         file("c", "tie", 5, body(4, "c")), file("b", "same", 1, body(5, "p"))],
+        [file("c", "newer", 2, body(1, "new", "more")), file("c", "older", 3, body(12, "old")), file("c", "broken", 2, "{cut off"),
+         file("b", "tie", 5, body(4, "b")), file("b", "again", 2, body(5, "q"))],
+    ]
+    rows = [spark.createDataFrame(w, S.LANDING_FILES) for w in waves]
+    jobs.landing_to_staging_load(spark, rows[0].union(rows[1]), f"{scratch}/batch", f"{scratch}/bq")
+    staging = StreamStaging(TableStore(spark, f"{scratch}/stream"))
+    for wave in (0, 1, 1, 0):  # micro-batches may come again
+        staging.load(rows[wave], f"{scratch}/sq")
+    got = _rows(staging.rows("stg_prices_raw"))
+    assert got == _rows(tables.raw_prices(spark, f"{scratch}/batch"))
+    assert sorted(r[2] for r in got) == ["b", "more", "new", "new", "p", "q"]
+    assert spark.read.parquet(f"{scratch}/sq").count() == 1
+    staging.load(rows[0].limit(0), f"{scratch}/sq")
+    assert staging.rows("stg_sentiment_raw").count() == 0
