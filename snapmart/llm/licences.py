@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from importlib.resources import files
+from itertools import pairwise
 from math import ceil
 
 import pyarrow as pa
@@ -101,6 +102,30 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def enough_shared(text: list, template: list, starts: list[int], slack: int, least: int) -> list[int]:
+    """Those of the rising ``starts`` around which the text shares ``least`` items with the template, in any order.
+
+    The counts slide along the text, so the work grows with its length alone.
+    """
+    wanted, inside = Counter(template), Counter()
+    shared = first = end = 0
+    out = []
+    for start in starts:
+        for item in text[end : max(end, start + len(template) + slack)]:
+            if item in wanted:
+                inside[item] += 1
+                shared += inside[item] <= wanted[item]
+        end = min(len(text), max(end, start + len(template) + slack))
+        for item in text[first : max(first, start - slack)]:
+            if item in wanted:
+                shared -= inside[item] <= wanted[item]
+                inside[item] -= 1
+        first = max(first, start - slack)
+        if shared >= least:
+            out.append(start)
+    return out
+
+
 class Scanner:
     """Templates with the words that point at them.
 
@@ -132,15 +157,18 @@ class Scanner:
         for at, word in enumerate(words):
             for i in keys.get(word, ()):
                 starts.setdefault(at - i, []).append(at)
+        needed = self.needed[name]
+        likely = enough_shared(words, template, sorted(starts), slack, needed)
+        # Each word missing from the template parts two pairs of neighbours, each one put in between parts one.
+        neighbours = 3 * needed - 2 * len(template) - 2 * slack - 1
+        if likely and neighbours > 0:
+            likely = enough_shared(list(pairwise(words)), list(pairwise(template)), likely, slack + 1, neighbours)
         done = bytearray(len(words))
-        for start in sorted(starts, key=lambda k: (-len(starts[k]), k)):
+        for start in sorted(likely, key=lambda k: (-len(starts[k]), k)):
             if all(done[at] for at in starts[start]):
                 continue
             first = max(0, start - slack)
-            part = words[first : start + len(template) + slack]
-            if not self._has_words(name, Counter(part)):
-                continue
-            pairs = align(part, template)
+            pairs = align(words[first : start + len(template) + slack], template)
             if len(pairs) >= self.needed[name]:
                 a, b = first + pairs[0][0], first + pairs[-1][0] + 1
                 done[a:b] = b"\1" * (b - a)

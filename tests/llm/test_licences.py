@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from snapmart.llm import licences
 from tests.llm.rows import by_id, documents
@@ -39,6 +40,22 @@ def test_whole_texts_and_headers():
         assert {f[0].split(" ")[0] for f in found} == {name.split(" ")[0]}, name
 
 
+def test_windows_that_share_enough_equal_recounting():
+    rng = random.Random(8)
+    for _ in range(300):
+        text, template = ([rng.choice("abcde") for _ in range(rng.randrange(1, 30))] for _ in range(2))
+        starts, slack, least = sorted(rng.sample(range(-20, 30), 9)), rng.randrange(5), rng.randrange(1, 9)
+        shared = lambda k: (Counter(text[max(0, k - slack) : max(0, k + len(template) + slack)]) & Counter(template)).total()
+        assert licences.enough_shared(text, template, starts, slack, least) == [k for k in starts if shared(k) >= least]
+
+
+def test_long_scrambled_licence_text():
+    """A notice is still found among 100,000 words drawn from a licence at random."""
+    scanner, rng = licences.Scanner(licences.TEMPLATES), random.Random(2)
+    noise = [rng.choice(scanner.templates["GPL-3.0 text"]) for _ in range(100_000)]
+    assert [f[0] for f in scanner.find(noise[:50_000] + scanner.templates["MIT grant"] + noise[50_000:])] == ["MIT grant"]
+
+
 def test_notice_without_its_rarest_words():
     scanner = licences.Scanner(licences.TEMPLATES)
     words = scanner.templates["MIT grant"]
