@@ -119,8 +119,12 @@ class Strata:
         np.add.at(out, found, np.repeat(weight[asked - first] * self.impact[asked], sizes))
         return out
 
-    def best(self, ids: list, terms: np.ndarray, weights: np.ndarray, weight_of: np.ndarray, k: int, best: list[tuple]) -> list[tuple]:
-        """``best`` (-score, id is None, id) with this batch's documents added, cut to the first ``k``."""
+    def best(self, ids: list, order: np.ndarray, terms: np.ndarray, weights: np.ndarray, weight_of: np.ndarray, k: int,
+             best: list[tuple]) -> list[tuple]:
+        """``best`` (-score, id is None, id) with this batch's documents added, cut to the first ``k``.
+
+        ``order`` has the place of each document's id among all ids.
+        """
         bounds = self.bounds(terms, weights)
         for stratum in np.argsort(-bounds, kind="stable"):
             least = -best[-1][0] if len(best) == k else 1
@@ -128,8 +132,8 @@ class Strata:
                 break
             scores = self.scores(stratum, weight_of)
             top = np.flatnonzero(scores >= least)
-            # Documents of a stratum come in order of their ids, so the first of equal scores are the right ones.
-            top = top[np.argsort(-scores[top], kind="stable")[:k]]
+            # A stratum may hold several lengths, so its documents don't come in order of their ids.
+            top = top[np.lexsort((order[self.first_doc[stratum] + top], -scores[top]))[:k]]
             found = [(-int(scores[t]), ids[self.first_doc[stratum] + t]) for t in top]
             best = sorted([*best, *((score, i is None, i or 0) for score, i in found)])[:k]
         return best
@@ -152,10 +156,11 @@ def _searching(asked, k: int, documents: int, words: int, length_percent: int, s
                 terms = pc.index_in(pc.split_pattern(part.column("terms"), " ").flatten(), value_set=known)
                 strata = Strata(m, pc.list_value_length(part.column("tfs")).to_numpy(), pc.fill_null(terms, -1).to_numpy(),
                                 part.column("tfs").flatten().to_numpy().astype(np.int64), len(vocabulary), saturation)
+                order = pc.rank(part.column("id"), "ascending", null_placement="at_end", tiebreaker="first").to_numpy()
                 weight_of = np.zeros(len(vocabulary), np.int64)
                 for number, (codes, weights) in enumerate(queries):
                     weight_of[codes] = weights
-                    best[number] = strata.best(ids, codes, weights, weight_of, k, best[number])
+                    best[number] = strata.best(ids, order, codes, weights, weight_of, k, best[number])
                     weight_of[codes] = 0
         found = [(key, None if none else i, -score) for (key, _, _), rows in zip(asked.value, best) for score, none, i in rows]
         if found:

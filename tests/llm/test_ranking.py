@@ -50,3 +50,11 @@ def test_ranking(spark, monkeypatch):
         assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain_ranking(docs, queries)))
     assert ranking.rank_documents(documents(spark, docs).limit(0), asked).count() == 0
     assert ranking.rank_documents(documents(spark, docs), asked.limit(0)).count() == 0
+
+
+def test_equal_scores_of_different_lengths_rank_by_id(spark):
+    """Long texts that differ by a word or two have one normaliser; made-up texts, the longer ones with smaller ids."""
+    docs = [(i, "sought " + "filler " * (4000 - i)) for i in range(30)]
+    queries = [(1, "sought")]
+    got = ranking.rank_documents(documents(spark, docs), spark.createDataFrame(queries, "item_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, plain_ranking(docs, queries)))
