@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from snapmart.operators import sequence
 from snapmart.plans import reports
 
 
@@ -58,3 +59,11 @@ def test_per_coin_orderings_never_partition_by_coin_alone(spark, sf001, name):
         names = {re.sub(r"#\d+L?", "", k.strip()) for k in keys.split(",")}
         ordered_by = re.sub(r"#\d+L?", "", order.split(",")[0]).split()[0]
         assert names != {"coin_id"} or ordered_by in {"_bucket", "_b"}, f"{name} has a window over whole coins"
+
+
+def test_trailing_means_take_more_tasks_for_more_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sequence, "TASK_ROWS", 100)
+    tasks = -(-reports.tables.raw_prices(spark, sf001).count() // 100)
+    text = formatted(reports.multi_window_compare(spark, sf001))
+    assert re.search(rf"hashpartitioning\(coin_id#\d+, _name#\d+, _bucket#\d+L, {tasks}\)", text)
+    assert re.search(rf"hashpartitioning\(coin_id#\d+, fetch_timestamp#\d+, {tasks}\)", text)
