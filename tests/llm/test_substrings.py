@@ -8,6 +8,7 @@ import pytest
 
 from snapmart.llm import substrings
 from snapmart.llm.suffixes import suffix_array
+from snapmart.session import new_run_dir
 from tests.llm.rows import documents
 
 
@@ -49,3 +50,23 @@ def test_repeated_passages(spark, monkeypatch, hot):
     got = substrings.cut_repeated_passages(docs).collect()
     assert sorted(str((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept))) for r in got) == sorted(plain_cut(texts))
     assert substrings.cut_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_only_differing_surroundings_are_sent(spark, monkeypatch):
+    """Copies and unrelated texts are told by hashes alone; bytes go only where texts part around something they share."""
+    folders = []
+    monkeypatch.setattr(substrings, "new_run_dir", lambda *a: folders.append(new_run_dir(*a)) or folders[-1])
+    rng = random.Random(3)
+    made_up = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+
+    def sent(texts):
+        folders.clear()
+        got = substrings.cut_repeated_passages(documents(spark, texts)).collect()
+        assert sorted(str((r.doc_id, r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept))) for r in got) == sorted(plain_cut(texts))
+        written = [spark.read.parquet(f) for f in folders]
+        return sum(r.size or 0 for w in written if "bytes" in w.columns for r in w.selectExpr("sum(octet_length(bytes)) AS size").collect())
+
+    texts = [made_up(3000) for _ in range(8)]
+    assert sent(list(enumerate(texts + texts))) == 0
+    shared = made_up(1000)
+    assert 0 < sent([(i, t + shared + made_up(900)) for i, t in enumerate(texts)]) < 8 * 400
