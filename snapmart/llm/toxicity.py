@@ -29,6 +29,7 @@ VOCABULARY, TURNS, STEPS, BATCH, RATE = 20_000, 5, 40, 64, 0.01  # STEPS batches
 THRESHOLD = 0.3
 TABLE_WORDS = 300_000  # words whose inputs a task keeps at hand
 WINDOWS_AT_ONCE = 4096
+PIECES_AT_ONCE = 500  # looked through together while the network learns
 BATCH_BYTES = 8_000_000
 AROUND = b".,;:!?\"'()[]{}<>*&%$#@-_"
 
@@ -103,11 +104,9 @@ def train(texts: list[str | list[bytes]], toxic: list[int], seed: int = 0) -> Re
     docs = [d for d in docs if d]
     pieces, owner = [piece for d in docs for piece in d], np.repeat(np.arange(len(docs)), [len(d) for d in docs])
     bare = [[same.setdefault(b, b) for b in (w.strip(AROUND) or w for w in piece)] for piece in pieces]
-    words_in: list[set[bytes]] = [set() for _ in docs]
-    for i, piece in zip(owner.tolist(), bare):
-        words_in[i].update(piece)
-    seen, in_toxic = Counter(), Counter()
-    for words, label in zip(words_in, labels):
+    seen, in_toxic, last = Counter(), Counter(), np.cumsum([len(d) for d in docs]).tolist()
+    for d, end, label in zip(docs, last, labels):
+        words = set().union(*bare[end - len(d) : end])
         seen.update(words)
         if label:
             in_toxic.update(words)
@@ -125,7 +124,9 @@ def train(texts: list[str | list[bytes]], toxic: list[int], seed: int = 0) -> Re
     first = np.array([max(0, min(len(bare[k]) - WINDOW, most[k] - int(rng.integers(WINDOW)))) for k in worst])
     for turn in range(TURNS):
         if turn:
-            odds, starts = document_scores(pieces, WordInputs(network))
+            # The inputs of all words at once would take most of the memory.
+            scored = [document_scores(pieces[k : k + PIECES_AT_ONCE], WordInputs(network)) for k in range(0, len(pieces), PIECES_AT_ONCE)]
+            odds, starts = map(np.concatenate, zip(*scored))
             worst = last_of_each(owner, odds)
             first = starts[worst]
         for _ in range(STEPS):

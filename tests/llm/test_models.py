@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,19 @@ def test_toxic_wording_of_long_documents_is_learned(spark):
     assert {r.doc_id for r in got.collect() if r.score >= toxicity.THRESHOLD} == {1}
 
 
+def test_learning_takes_little_memory(monkeypatch):
+    """Learning looks through its texts, made up here of words that occur once, in portions."""
+    monkeypatch.setattr(toxicity, "TURNS", 2)
+    monkeypatch.setattr(toxicity, "STEPS", 1)
+    rng = random.Random(4)
+    texts = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(60)) for _ in range(4000)]
+    tracemalloc.start()
+    toxicity.train(texts, [i % 2 for i in range(4000)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+
+
 def test_class_model_is_normalised():
     model = Bilinear(np.array([0.5, 0.3, 0.2]))
     model.fit(np.tile([0, 1, 2], 3000), 0, {})
