stream_quality_checks: read each micro-batch and each table once

Symptom: A micro-batch read 7 times the rows that arrived and shuffled all snapshot rows four times. A second run over 0.11 GB was stopped because it used more than 0.74 GB of disk.
Evidence: The source was read once per feed; stored snapshot rows were shuffled to join a short list of dates and again to write the price fact; the checks scanned the price fact four times.
Fix: Keep the micro-batch once and split it afterwards, pick dates by filter, write the fact by date as its snapshot rows already lie, and count NULLs, repeated ids and missing parents in two scans of the fact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1063 -> 886 s, shuffle 5.20 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 2.58 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3638 -> 3053 s, shuffle 31.81 -> 17.69 GB, spill 0.00 -> 0.00 GB, read 24.79 -> 16.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 412 -> 403 MB; with hot keys, at 1 GB of input CPU 975 -> 786 s, shuffle 4.49 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.38 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -42,14 +42,15 @@ def snapshot_rows(prices: DataFrame, expected_rows: int | None = None) -> DataFr
     )
 
 
-def price_fact_columns(rows: DataFrame) -> DataFrame:
-    """Fact projection of price rows: hashed keys, second key, measures, data_source."""
+def price_fact_columns(rows: DataFrame, *keep: str) -> DataFrame:
+    """Fact projection of price rows: hashed keys, second key, measures, data_source, with the columns ``keep`` beside them."""
     return rows.select(
         K.snapshot_id("coin_id", "fetch_timestamp").alias("snapshot_id"),
         K.coin_key("coin_id").alias("coin_key"),
         K.timestamp_key("fetch_timestamp").alias("timestamp_key"),
         *[F.col(m) for m in MEASURES],
         F.col("source").alias("data_source"),
+        *keep,
     )
 
 

@@ -105,14 +105,18 @@ def partition_failures(model: str, rows: DataFrame, part: str) -> DataFrame:
     partition, as keys that begin with or hash a fetch time do in fetch dates.
     """
     models = {model: rows}
-    nulls = _declared("not_null", models, None)
-    counts = rows.groupBy(part).agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}") for i, c in enumerate(nulls)])
-    out = counts.select(part, F.inline(F.array(*[F.struct(*_row(model, c.column, "not_null", F.col(f"n{i}"))) for i, c in enumerate(nulls)])))
-    for c in _declared("unique", models, None):
-        repeated = rows.where(F.col(c.column).isNotNull()).groupBy(part, c.column).agg(F.count("*").alias("n")) \
-            .groupBy(part).agg(F.count_if(F.col("n") >= 2).alias("n"))
-        out = out.unionByName(repeated.select(part, *_row(model, c.column, "unique", F.col("n"))))
-    return out
+    nulls, uniques = _declared("not_null", models, None), _declared("unique", models, None)
+    if len(uniques) > 1:
+        raise ValueError(f"{model} has more than one unique check; its rows can be grouped by one column only")
+    failures = [F.count_if(F.col(c.column).isNull()) for c in nulls]
+    if uniques:
+        # Rows are counted by value first, and their NULLs with them, so that one pass serves all checks.
+        value = uniques[0].column
+        rows = rows.groupBy(part, value).agg(F.count("*").alias("_rows"), *[n.alias(f"_n{i}") for i, n in enumerate(failures)])
+        failures = [*[F.sum(f"_n{i}") for i in range(len(nulls))], F.count_if(F.col(value).isNotNull() & (F.col("_rows") >= 2))]
+    counts = rows.groupBy(part).agg(*[n.alias(f"n{i}") for i, n in enumerate(failures)])
+    rows_of = [F.struct(*_row(model, c.column, c.kind, F.col(f"n{i}"))) for i, c in enumerate([*nulls, *uniques])]
+    return counts.select(part, F.inline(F.array(*rows_of)))
 
 
 def complete_report(spark: SparkSession, failures: DataFrame) -> DataFrame:
@@ -134,10 +138,13 @@ def duplicate_values(model: DataFrame, column: str) -> DataFrame:
     )
 
 
-def orphans_of(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row (NULL keys never fail)."""
-    keys = parent.select(F.col(pk).alias(fk))
-    return child.where(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
+def orphans_of(child: DataFrame, fk: str, parent: DataFrame, pk: str, *shared: str) -> DataFrame:
+    """Child rows whose non-NULL key has no parent row (NULL keys never fail).
+
+    A parent row must also equal its child rows in the ``shared`` columns.
+    """
+    keys = parent.select(F.col(pk).alias(fk), *shared)
+    return child.where(F.col(fk).isNotNull()).join(keys, [fk, *shared], "left_anti")
 
 
 def duplicate_key_values(models: dict[str, DataFrame]) -> DataFrame:

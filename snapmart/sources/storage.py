@@ -218,36 +218,43 @@ class TableStore:
             return owned
         return base_df.unionByName(owned.select(*base_df.columns))
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the table's next full version, then make it current."""
+    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None, grouped: bool = False) -> int:
+        """Write ``df`` as the table's next full version, then make it current.
+
+        ``grouped`` rows already lie together by partition, as those read from a
+        table with the same partitions do, and are written without a shuffle.
+        """
         path = self._fresh_dir(name)
-        writer = _rebalanced(df, partition_by).write.mode("errorifexists")
+        writer = (df if grouped else _rebalanced(df, partition_by)).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self._commit(name, path)
 
-    def prepare(self, name: str, df: DataFrame, column: str) -> str:
+    def prepare(self, name: str, df: DataFrame, column: str, grouped: bool = False) -> str:
         """Write ``df`` partitioned by ``column`` to a folder that no reader sees before a commit; return the folder."""
         path = self._fresh_dir(name)
-        _rebalanced(df, [column]).write.mode("errorifexists").partitionBy(column).parquet(path)
+        (df if grouped else _rebalanced(df, [column])).write.mode("errorifexists").partitionBy(column).parquet(path)
         return path
 
-    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str], also: list[str] = ()) -> None:
+    def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str], also: list[str] = (),
+                             held: list[str] | None = None, grouped: bool = False) -> None:
         """Make the partitions present in ``df``, and those in ``also``, hold exactly its rows; others stay.
 
         The rows go to a fresh folder listed as the new owner of those
-        partitions. ``df`` should be materialized (checkpointed): its partition
-        values are listed before the write.
+        partitions. Pass the partition values of ``df`` as ``held`` where they are
+        known. Otherwise they are listed before the write, and ``df`` should be
+        materialized (checkpointed). For ``grouped`` see :meth:`publish`.
         """
         if self.current_version(name) is None:
-            self.publish(name, df, partition_by)
+            self.publish(name, df, partition_by, grouped)
             return
         (column,) = partition_by
-        held = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
+        if held is None:
+            held = [r[0] for r in df.select(F.col(column).cast("string")).distinct().collect()]
         emptied = sorted({*also} - {*held})
         if held or emptied:
-            path = self.prepare(name, df, column) if held else None
+            path = self.prepare(name, df, column, grouped) if held else None
             self._commit(name, path, column, sorted([*held, *emptied]), emptied)
 
     def partial_versions(self, name: str) -> int:

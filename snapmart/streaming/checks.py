@@ -54,12 +54,16 @@ class StreamChecks:
         touched = {name: rows.where(F.col(DATE).isin(dates)) for name, rows in stored.items() if rows is not None}
         counts = [quality.partition_failures(name, rows, DATE) for name, rows in touched.items()]
         self._replace("dated_failures", quality.union_all(counts), DATE, dates, COUNTS)
-        orphans = [
-            quality.orphans_of(touched[c.model], c.column, self._parents(c, dates), c.parent_column)
-            .groupBy(DATE, F.col(c.column).alias("key")).agg(F.count("*").alias("rows"))
-            .select(F.lit(c.model).alias("model"), F.lit(c.column).alias("column_name"), "key", "rows", DATE)
-            for c in quality.CHECKS if c.kind == "relationships" and c.model in touched
-        ]
+        orphans = []
+        for name, rows in touched.items():
+            related = [c for c in quality.CHECKS if c.kind == "relationships" and c.model == name]
+            if related:
+                # One pass counts the rows of every key; the few keys are then looked up, and not the rows.
+                keys = rows.unpivot(DATE, [c.column for c in related], "column_name", "key") \
+                    .groupBy(DATE, "column_name", "key").agg(F.count("*").alias("rows"))
+                parents = [self._parents(c, dates).select(F.lit(c.column).alias("column_name"), F.col(c.parent_column).alias("key")) for c in related]
+                orphans.append(quality.orphans_of(keys, "key", quality.union_all(parents), "key", "column_name")
+                               .select(F.lit(name).alias("model"), "column_name", "key", "rows", DATE))
         if orphans:
             self._replace("dated_orphans", quality.union_all(orphans), DATE, dates, ORPHANS)
 

@@ -124,6 +124,15 @@ def stream_latest_per_coin(prices: DataFrame, store: TableStore, checkpoint: str
     return _start(latest, checkpoint, _publish(store, "latest_per_coin"), trigger_once, "complete")
 
 
+def _feeds_of(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw price and sentiment rows of one combined micro-batch, which is read from its source once.
+
+    The few sentiment rows are then set apart, so that their readers don't pass over the prices.
+    """
+    prices, sentiment = split_feeds(batch.checkpoint(eager=True))
+    return prices, sentiment.checkpoint(eager=True)
+
+
 def star_stream_refresh(feeds: DataFrame, store: TableStore, checkpoint: str, trigger_once: bool = True,
                         extra=None) -> StreamingQuery:
     """Keep the star current from the combined staging stream (see ``combined_feeds``).
@@ -135,9 +144,7 @@ def star_stream_refresh(feeds: DataFrame, store: TableStore, checkpoint: str, tr
     star = StreamStar(store)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw_p, raw_s = split_feeds(batch)
-        raw_p = raw_p.checkpoint(eager=True)
-        raw_s = raw_s.checkpoint(eager=True)
+        raw_p, raw_s = _feeds_of(batch)
         prior_version = store.current_version("coin_latest")
         touched = star.apply(raw_p, raw_s, _now())
         if extra is not None:
@@ -151,7 +158,7 @@ def stream_movement_alerts(feeds: DataFrame, store: TableStore, checkpoint: str,
                            trigger_once: bool = True) -> StreamingQuery:
     """Movement alerts kept current; a late or repeated row corrects the alerts it affects."""
     def alerts(star: StreamStar, raw_p: DataFrame, touched, prior) -> None:
-        if touched is not None:
+        if touched:
             star.refresh_movement_alerts(stg_prices(raw_p), pct, prior)
 
     return star_stream_refresh(feeds, store, checkpoint, trigger_once, alerts)
@@ -173,7 +180,7 @@ def stream_quality_checks(feeds: DataFrame, store: TableStore, checkpoint: str,
     checks = StreamChecks(star)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raw_p, raw_s = (rows.checkpoint(eager=True) for rows in split_feeds(batch))
+        raw_p, raw_s = _feeds_of(batch)
         star.apply(raw_p, raw_s, _now())
         checks.apply(batch_id, raw_p, raw_s)
 

@@ -46,6 +46,32 @@ def test_results_follow_every_micro_batch(spark, scratch, monkeypatch):
     assert got["stg_prices", "coin_id", "not_null"] == (2, False)
 
 
+def test_one_pass_counts_all_failures_of_a_table(spark):
+    rows = spark.createDataFrame(
+        [("x", "a", "1", 1.0, "d1"), ("x", None, "1", None, "d1"), ("y", "a", "2", 1.0, "d2"), (None, None, None, None, "d2"), (None, "a", "2", 1.0, "d2")],
+        "snapshot_id string, coin_key string, timestamp_key string, current_price double, fetch_date string")
+    failures = quality.partition_failures("fact_price_snapshots", rows, "fetch_date")
+    assert failures._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
+    total = failures.groupBy("model", "column_name", "check_name").agg(F.sum("failures").alias("failures"))
+    want = quality.quality_report({"fact_price_snapshots": rows}).drop("passed")
+    assert sorted(total.collect()) == sorted(want.collect())
+
+
+def test_a_micro_batch_is_read_from_its_source_once(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(coin):
+        seen.add(1)
+        return coin
+
+    prices = prices_df(spark, PRICES[0]).withColumn("coin_id", F.udf(count, "string")("coin_id"))
+    batch = combined_feeds(prices, sentiment_df(spark, SENTIMENT[0]))
+    # Like the batch of a running stream: each use reads every row and column of it.
+    raw_prices, raw_sentiment = queries._feeds_of(spark.createDataFrame(batch.rdd, batch.schema))
+    StreamStar(TableStore(spark, f"{scratch}/w")).apply(raw_prices, raw_sentiment, ts("2024-02-01 00:00:00"))
+    assert seen.value == len(PRICES[0])
+
+
 def test_failures_of_the_star_are_counted_and_vanish(spark, scratch):
     star = StreamStar(TableStore(spark, f"{scratch}/w"))
     current = checks.StreamChecks(star)
