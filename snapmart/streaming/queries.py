stream_movement_alerts: read stored snapshots once to find the rows to recompute

Symptom: Each micro-batch scanned the stored snapshot rows four times for its alerts, even when no row had arrived late.
Evidence: Rows of coins with late arrivals and of all other coins were picked by two separate scans of the same table, and the alert rule reads its input twice.
Fix: First settle for each coin the stored row to start from, and search older history only if a coin has late rows. Then pick the rows of all coins in one scan of the dates needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 934 s, shuffle 5.95 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.14 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3780 -> 2989 s, shuffle 36.32 -> 19.72 GB, spill 0.00 -> 0.00 GB, read 20.78 -> 13.00 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 713 -> 713 MB; with hot keys, at 1 GB of input CPU 819 -> 767 s, shuffle 5.13 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.01 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -159,7 +159,7 @@ def stream_movement_alerts(feeds: DataFrame, store: TableStore, checkpoint: str,
     """Movement alerts kept current; a late or repeated row corrects the alerts it affects."""
     def alerts(star: StreamStar, raw_p: DataFrame, touched, prior) -> None:
         if touched:
-            star.refresh_movement_alerts(stg_prices(raw_p), pct, prior)
+            star.refresh_movement_alerts(stg_prices(raw_p), pct, prior, touched)
 
     return star_stream_refresh(feeds, store, checkpoint, trigger_once, alerts)
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapmart import schemas as S
-from snapmart.operators import history, insights, metrics
+from snapmart.operators import history, insights, marts, metrics
+from snapmart.operators.staging import stg_prices
 from snapmart.plans import jobs
 from snapmart.plans.star import Star
 from snapmart.sources import tables
@@ -17,7 +18,7 @@ from snapmart.streaming import queries
 from snapmart.streaming.landed import StreamStaging
 from snapmart.streaming.sources import combined_feeds, stream_table
 from snapmart.streaming.star import StreamStar
-from tests.builders import ts
+from tests.builders import price_row, prices_df, sentiment_df, ts
 
 
 def _rows(df, drop=()):
@@ -85,6 +86,34 @@ def test_stream_alerts_and_asof_equal_batch(spark, sf0001, scratch, pieces):
     assert _rows(store2.read("sentiment_asof_price")) == _rows(want)
 
 
+def test_alerts_read_snapshots_once_and_follow_late_rows(spark, scratch, monkeypatch):
+    waves = [
+        [price_row("2024-01-02 10:00:00", "a", 100), price_row("2024-01-04 10:00:00", "a", 150), price_row("2024-01-02 10:00:00", "b", 10),
+         price_row("2024-01-02 10:00:00", None, 5)],
+        [price_row("2024-01-05 10:00:00", "b", 20), price_row("2024-01-05 10:00:00", "c", 1)],  # in order, and a new coin
+        [price_row("2024-01-03 10:00:00", "a", 149), price_row("2024-01-06 10:00:00", "b", 0), price_row("2024-01-02 10:00:00", "b", 10)],  # late and repeated
+        [price_row("2024-01-01 10:00:00", "a", 50), price_row("2024-01-07 10:00:00", "b", 3)],  # before all others, and after a price of 0
+    ]
+    scans, alerts = [], history.movement_alerts
+
+    def counted(rows, pct):
+        scans.append(rows._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        return alerts(rows, pct)
+
+    monkeypatch.setattr(history, "movement_alerts", counted)
+    store = TableStore(spark, f"{scratch}/w")
+    seen = []
+    for n, wave in enumerate(waves):
+        seen += wave
+        _append(prices_df(spark, wave), f"{scratch}/src", "stg_prices_raw")
+        _append(sentiment_df(spark, []), f"{scratch}/src", "stg_sentiment_raw")
+        feeds = combined_feeds(stream_table(spark, f"{scratch}/src", "stg_prices_raw"), stream_table(spark, f"{scratch}/src", "stg_sentiment_raw"))
+        queries.stream_movement_alerts(feeds, store, f"{scratch}/ck").awaitTermination()
+        want = alerts(marts.snapshot_rows(stg_prices(prices_df(spark, seen))))
+        assert _rows(store.read("movement_alerts")) == _rows(want), n
+    assert scans[0] == 1
+
+
 def test_stream_latest_and_hourly_counts(spark, sf0001, scratch, pieces):
     store = _run_twice(spark, scratch, pieces, lambda sp, src, st, ck: queries.stream_latest_per_coin(
         stream_table(sp, src, "stg_prices_raw", 1), st, ck))
